@@ -8,6 +8,8 @@ runtime statistics.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
@@ -44,7 +46,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # a single-machine session: its own temporary folder is shared by all tasks
+        path = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        return path
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(for example an HDFS or object-store path) before running jobs "
         "that save tables")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the context checkpoint into the shared ``spark.checkpoint.dir``."""
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return str(jdir.get())
+    root = checkpoint_root(spark)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def cut_lineage(df):
+    """Materialize ``df`` reliably in the checkpoint folder and cut its lineage.
+
+    Later jobs read the saved copy, so a lost executor costs a re-read rather
+    than a recomputation of everything upstream.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
