@@ -123,3 +123,23 @@ def test_approx_itemsets_within_bound(spark, odd_dir):
 def test_sample_size_does_not_grow_with_data():
     assert B.sample_size_for(0.002, 0.01) == B.sample_size_for(0.002, 0.01)
     assert 10_000 < B.sample_size_for(0.002, 0.01) < 1_000_000
+
+
+@pytest.mark.parametrize("name", ["segment_basket_rules", "rule_based_recommendations"])
+def test_segment_rules_and_recommendations(spark, odd_dir, name):
+    # At the smallest size a segment holds about 30 baskets, so a 1% support
+    # means one basket and every subset of every basket would be frequent.
+    fn = getattr(R, name)
+    sql = getattr(R, name.upper() + "_SQL")
+    assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+def test_recommendations_on_hand_rows(spark):
+    rules = spark.createDataFrame(
+        [(["a"], ["b"], 0.5, 0.5, 2.0), (["a", "c"], ["d"], 0.2, 0.5, 3.0),
+         (["c"], ["b"], 0.2, 0.9, 1.0), (["a"], ["b", "d"], 0.1, 0.99, 9.0)],
+        "antecedent array<string>, consequent array<string>, support double, confidence double, lift double")
+    bought = spark.createDataFrame([(1, "a"), (1, "c"), (2, "a"), (2, "b"), (3, "z")],
+                                   "customer_id long, item string")
+    got = sorted(tuple(r) for r in B.recommend_from_rules(rules, bought, 3).collect())
+    assert got == [(1, 1, "b", 0.9, 1.0), (1, 2, "d", 0.5, 3.0)]

@@ -182,3 +182,64 @@ def approx_frequent_itemsets(baskets: DataFrame, min_support: float = 0.01,
         m = sample.count()
     found = frequent_itemsets(sample, min_support, n_baskets=m)
     return found.select("items", "support")
+
+
+# ------------------------------------------------------------------ per group
+def grouped_association_rules(baskets: DataFrame, group_col: str, groups: list,
+                              min_support: float = 0.01,
+                              min_confidence: float = 0.1) -> DataFrame:
+    """Rules mined separately inside each group of baskets (e.g. one per
+    customer segment), each with its own basket count and thresholds.
+
+    ``groups`` is the small, known list of group values (one FP-Growth fit
+    each); the baskets of one group are mined as one distributed job.
+    """
+    spark = baskets.sparkSession
+    out = None
+    for g in groups:
+        part = baskets.filter(F.col(group_col) == F.lit(g)).select("items")
+        part = part.persist(StorageLevel.MEMORY_AND_DISK)
+        n = part.count()
+        if n == 0:
+            part.unpersist()
+            continue
+        its = frequent_itemsets(part, min_support, n_baskets=n)
+        rules = association_rules(its, n, min_confidence).select(F.lit(g).alias(group_col), "*")
+        out = rules if out is None else out.unionByName(rules)
+    if out is None:
+        return spark.createDataFrame(
+            [], f"{group_col} string, antecedent array<string>, consequent array<string>, "
+                "support double, confidence double, lift double")
+    return out
+
+
+# ------------------------------------------------------------------ recommendations
+def recommend_from_rules(rules: DataFrame, bought: DataFrame, n: int = 3) -> DataFrame:
+    """Top ``n`` items per customer from single-consequent rules whose
+    antecedent the customer has fully bought and whose consequent they have not.
+
+    ``bought`` holds distinct (customer_id, item) pairs.  Rules are matched by
+    an inverted index: each rule is exploded into its antecedent items, joined
+    to the customers holding each item, and kept where the number of matched
+    items equals the antecedent size.  No customer x rule product is formed.
+    Per (customer, item) the score is the best confidence, with the best lift
+    among rules of that confidence.
+    """
+    single = rules.filter(F.size("consequent") == 1).select(
+        "antecedent", F.col("consequent").getItem(0).alias("rec_item"),
+        F.size("antecedent").alias("k"), "confidence", "lift")
+    postings = single.select("antecedent", "rec_item", "k", "confidence", "lift",
+                             F.explode("antecedent").alias("item"))
+    matched = (bought.join(postings, "item")
+                     .groupBy("customer_id", "antecedent", "rec_item", "k", "confidence", "lift")
+                     .agg(F.count(F.lit(1)).alias("hits"))
+                     .filter(F.col("hits") == F.col("k")))
+    fresh = matched.join(bought.select("customer_id", F.col("item").alias("rec_item")),
+                         ["customer_id", "rec_item"], "left_anti")
+    best = (fresh.groupBy("customer_id", "rec_item")
+                 .agg(F.max(F.struct("confidence", "lift")).alias("best"))
+                 .select("customer_id", F.col("rec_item").alias("item"),
+                         F.col("best.confidence").alias("score"), F.col("best.lift").alias("lift")))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("lift"), F.asc("item"))
+    ranked = best.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.filter(F.col("rank") <= n).select("customer_id", "rank", "item", "score", "lift")

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets as B
+from tillroll.operators.segments import SEGMENT_NAMES
 from tillroll.plans.line_reports import CLEAN_LINES_CTE, clean_invoice_lines
+from tillroll.plans.segment_reports import SEGMENTS_CTE, named_customers
 from tillroll.sources.tables import read_stock_catalog
 
 MIN_SUPPORT = 0.01
@@ -106,6 +108,31 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.approx_frequent_itemsets(description_baskets(spark, data_dir), MIN_SUPPORT, eps=0.002)
 
 
+def segment_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules mined separately inside each customer segment.
+
+    Segments are those of the fixed-centre assignment.  Lines are reduced to
+    distinct (invoice, customer, item) pairs before they meet the segment
+    table, and baskets are keyed by (segment, invoice).
+    """
+    lines = clean_invoice_lines(spark, data_dir).filter(F.col("description").isNotNull())
+    pairs = lines.select("invoice_no", "customer_id", F.col("description").alias("item")).distinct()
+    seg = named_customers(spark, data_dir).select("customer_id", "segment")
+    baskets = (pairs.join(seg, "customer_id")
+                    .groupBy("segment", "invoice_no")
+                    .agg(F.array_sort(F.collect_set("item")).alias("items"))
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+    return B.grouped_association_rules(baskets, "segment", list(SEGMENT_NAMES),
+                                       MIN_SUPPORT, MIN_CONFIDENCE)
+
+
+def rule_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three products per customer from rules whose antecedent they bought."""
+    lines = clean_invoice_lines(spark, data_dir).filter(F.col("description").isNotNull())
+    bought = lines.select("customer_id", F.col("description").alias("item")).distinct()
+    return B.recommend_from_rules(mined_rules(spark, data_dir), bought, 3)
+
+
 # ---------------------------------------------------------------- SQL statements
 SQL_MAX_ITEMSET_SIZE = 8
 
@@ -205,3 +232,67 @@ CATEGORY_ITEMSETS_SQL = f"""WITH {CLEAN_LINES_CTE},
              "JOIN stock_catalog s ON s.stock_code = c.stock_code WHERE c.description IS NOT NULL",
              CATEGORY_MIN_SUPPORT, max_size=8)}
 SELECT items, freq, support FROM itemsets"""
+
+
+def grouped_apriori_sql(incidence_sql: str, min_support: float,
+                        max_size: int = SQL_MAX_ITEMSET_SIZE) -> str:
+    """Like :func:`apriori_sql` for incidence rows ``inc(grp, invoice_no, item)``:
+    itemsets counted and thresholded separately inside each ``grp``."""
+    parts = [
+        f"inc AS ({incidence_sql})",
+        "nb AS (SELECT grp, count(DISTINCT invoice_no) AS n FROM inc GROUP BY grp)",
+        f"mc AS (SELECT grp, n, ceil(n * {min_support}) AS c FROM nb)",
+        "m1 AS (SELECT grp, invoice_no, [item] AS items FROM inc)",
+        "f1 AS (SELECT grp, items, count(*) AS freq FROM m1 JOIN mc USING (grp) "
+        "GROUP BY grp, items HAVING count(*) >= any_value(mc.c))",
+        "i1 AS (SELECT inc.grp, inc.invoice_no, inc.item FROM inc "
+        "JOIN f1 ON f1.grp = inc.grp AND f1.items[1] = inc.item)",
+    ]
+    for k in range(2, max_size + 1):
+        parts.append(
+            f"m{k} AS (SELECT m.grp, m.invoice_no, list_append(m.items, b.item) AS items "
+            f"FROM m{k-1} m JOIN f{k-1} USING (grp, items) "
+            f"JOIN i1 b ON b.grp = m.grp AND b.invoice_no = m.invoice_no AND b.item > m.items[{k-1}])")
+        parts.append(
+            f"f{k} AS (SELECT grp, items, count(*) AS freq FROM m{k} JOIN mc USING (grp) "
+            f"GROUP BY grp, items HAVING count(*) >= any_value(mc.c))")
+    union = " UNION ALL ".join(f"SELECT grp, items, freq FROM f{k}" for k in range(1, max_size + 1))
+    parts.append(f"itemsets AS (SELECT grp, items, freq::BIGINT AS freq FROM ({union}))")
+    parts.append("""splits AS (
+  SELECT grp, list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedent,
+         list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequent,
+         freq AS freq_ac
+  FROM itemsets, range(1, (1 << len(items)) - 1) t(mask)
+  WHERE len(items) >= 2)""")
+    return ",\n".join(parts)
+
+
+SEGMENT_BASKET_RULES_SQL = f"""WITH {SEGMENTS_CTE},
+{grouped_apriori_sql("SELECT DISTINCT n.segment AS grp, c.invoice_no, c.description AS item "
+                     "FROM clean c JOIN named n USING (customer_id) WHERE c.description IS NOT NULL",
+                     MIN_SUPPORT)}
+SELECT s.grp AS segment, s.antecedent, s.consequent,
+       s.freq_ac / mc.n::DOUBLE AS support,
+       s.freq_ac / a.freq::DOUBLE AS confidence,
+       s.freq_ac / a.freq::DOUBLE * mc.n / c.freq AS lift
+FROM splits s JOIN mc USING (grp)
+JOIN itemsets a ON a.grp = s.grp AND a.items = s.antecedent
+JOIN itemsets c ON c.grp = s.grp AND c.items = s.consequent
+WHERE s.freq_ac / a.freq::DOUBLE >= {MIN_CONFIDENCE}"""
+
+RULE_BASED_RECOMMENDATIONS_SQL = f"""WITH {CLEAN_LINES_CTE},
+{apriori_sql(DESCRIPTION_INCIDENCE_SQL, MIN_SUPPORT)}, {rules_sql(MIN_CONFIDENCE)},
+bought AS (
+  SELECT customer_id, list(DISTINCT description) AS items FROM clean
+  WHERE description IS NOT NULL GROUP BY customer_id),
+single AS (SELECT antecedent, consequent[1] AS item, confidence, lift FROM rules WHERE len(consequent) = 1),
+applied AS (
+  SELECT b.customer_id, r.item, r.confidence, r.lift FROM single r JOIN bought b
+    ON list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.item)),
+best AS (
+  SELECT customer_id, item, max({{'c': confidence, 'l': lift}}) AS s FROM applied GROUP BY customer_id, item),
+ranked AS (
+  SELECT customer_id, item, s.c AS score, s.l AS lift,
+         row_number() OVER (PARTITION BY customer_id ORDER BY s.c DESC, s.l DESC, item) AS rnk
+  FROM best)
+SELECT customer_id, CAST(rnk AS INTEGER) AS rank, item, score, lift FROM ranked WHERE rnk <= 3"""

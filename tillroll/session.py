@@ -48,9 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return str(jdir.get()).rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         # a single-machine session: its own temporary folder is shared by all tasks
-        path = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-checkpoints-"))
+        return str(spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(for example an HDFS or object-store path) before running jobs "
