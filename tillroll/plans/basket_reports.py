@@ -155,10 +155,10 @@ def apriori_sql(incidence_sql: str, min_support: float, max_size: int = SQL_MAX_
             f"FROM m{k-1} m JOIN f{k-1} USING (items) "
             f"JOIN i1 b ON b.invoice_no = m.invoice_no AND b.item > m.items[{k-1}])")
         parts.append(
-            f"f{k} AS (SELECT items, count(*) AS freq FROM m{k} GROUP BY items "
+            f"f{k} AS MATERIALIZED (SELECT items, count(*) AS freq FROM m{k} GROUP BY items "
             f"HAVING count(*) >= (SELECT c FROM mc))")
     union = " UNION ALL ".join(f"SELECT items, freq FROM f{k}" for k in range(1, max_size + 1))
-    parts.append(f"itemsets AS (SELECT items, freq::BIGINT AS freq, "
+    parts.append(f"itemsets AS MATERIALIZED (SELECT items, freq::BIGINT AS freq, "
                  f"freq / (SELECT n FROM nb)::DOUBLE AS support FROM ({union}))")
     return ",\n".join(parts)
 
@@ -172,7 +172,7 @@ splits AS (
          freq AS freq_ac
   FROM itemsets, range(1, (1 << len(items)) - 1) t(mask)
   WHERE len(items) >= 2),
-rules AS (
+rules AS MATERIALIZED (
   SELECT s.antecedent, s.consequent,
          s.freq_ac / (SELECT n FROM nb)::DOUBLE AS support,
          s.freq_ac / a.freq::DOUBLE AS confidence,
@@ -254,10 +254,10 @@ def grouped_apriori_sql(incidence_sql: str, min_support: float,
             f"FROM m{k-1} m JOIN f{k-1} USING (grp, items) "
             f"JOIN i1 b ON b.grp = m.grp AND b.invoice_no = m.invoice_no AND b.item > m.items[{k-1}])")
         parts.append(
-            f"f{k} AS (SELECT grp, items, count(*) AS freq FROM m{k} JOIN mc USING (grp) "
+            f"f{k} AS MATERIALIZED (SELECT grp, items, count(*) AS freq FROM m{k} JOIN mc USING (grp) "
             f"GROUP BY grp, items HAVING count(*) >= any_value(mc.c))")
     union = " UNION ALL ".join(f"SELECT grp, items, freq FROM f{k}" for k in range(1, max_size + 1))
-    parts.append(f"itemsets AS (SELECT grp, items, freq::BIGINT AS freq FROM ({union}))")
+    parts.append(f"itemsets AS MATERIALIZED (SELECT grp, items, freq::BIGINT AS freq FROM ({union}))")
     parts.append("""splits AS (
   SELECT grp, list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedent,
          list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequent,
