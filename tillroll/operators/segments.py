@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import round_even
+from tillroll.session import cut_lineage
 
 RFM = ("recency", "frequency", "monetary")
 Z_COLS = tuple(f"{c}_z" for c in RFM)
@@ -117,7 +118,11 @@ def kmeans_fit(scaled: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10
 
 def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10,
                     max_iter: int = 300) -> DataFrame:
-    """Fit k-means on the z-scores and add each customer's ``cluster``."""
+    """Fit k-means on the z-scores and add each customer's ``cluster``.
+
+    The input is materialized first: every restart and refinement step reads it.
+    """
+    scaled = cut_lineage(scaled)
     centres, _ = kmeans_fit(scaled, k, seed, restarts, max_iter)
     return assign_segments(scaled, centres)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import features, segments as S
 from tillroll.plans.line_reports import (ANCHORS_CTE, CLEAN_LINES_CTE, CUSTOMER_FEATURES_CTE,
                                          clean_invoice_lines)
+from tillroll.session import cut_lineage
 from tillroll.sources.tables import read_campaign_rules
 
 # Centres (recency_z, frequency_z, monetary_z) of clusters 0, 1 and 2.
@@ -20,8 +21,14 @@ FIXED_CENTRES = ((-0.5, 1.0, 1.0), (-0.4, -0.4, -0.4), (1.7, -0.7, -0.7))
 
 
 def scaled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer features plus standardized recency, frequency and monetary."""
-    return S.standardize(features.customer_features(clean_invoice_lines(spark, data_dir)))
+    """Customer features plus standardized recency, frequency and monetary.
+
+    The customer table is materialized once: the standardization statistics,
+    the cluster means behind the names and the joins back to customers all
+    read it, and without the cut each of them would rescan the invoice lines.
+    """
+    customers = cut_lineage(features.customer_features(clean_invoice_lines(spark, data_dir)))
+    return S.standardize(customers)
 
 
 def assigned_customers(spark: SparkSession, data_dir: str, centres=FIXED_CENTRES) -> DataFrame:
