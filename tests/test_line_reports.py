@@ -70,3 +70,41 @@ def test_approx_within_five_percent(spark, odd_dir):
 def test_recency_at_least_one(spark, odd_dir):
     rows = R.customer_rfm(spark, odd_dir).collect()
     assert min(r["recency"] for r in rows) == 1
+
+
+TIME_CASES = [
+    ("3/14/2022 9:05", "2022-03-14 09:05:00"),
+    ("07/04/2022 07:05", "2022-07-04 07:05:00"),
+    ("12/31/2022 23:59", "2022-12-31 23:59:00"),
+    ("2/29/2024 10:00", "2024-02-29 10:00:00"),
+    ("2022-03-14 09:05:30", "2022-03-14 09:05:30"),
+    ("3/13/2022 2:30", "2022-03-13 02:30:00"),
+    ("2/29/2021 10:00", None),
+    ("31/02/2022 9:15", None),
+    ("1/1/2022 24:00", None),
+    ("1/1/2022 9:60", None),
+    ("1/1/2022 9:5", None),
+    ("2022-13-45 10:00", None),
+    ("2022-02-30 10:00:00", None),
+    (" 3/14/2022 9:05", None),
+    ("3/14/2022 9:05 ", None),
+    ("not a date", None),
+    ("", None),
+    (None, None),
+]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_parse_invoice_time_cases(spark, zone):
+    from tillroll.functions.timeparse import parse_invoice_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = (spark.createDataFrame([(t,) for t, _ in TIME_CASES], "invoice_date string")
+                .select("invoice_date",
+                        parse_invoice_time("invoice_date").cast("string").alias("ts"))
+                .collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.invoice_date, r.ts) for r in rows] == TIME_CASES

@@ -5,9 +5,12 @@ month, day and hour, two-digit minute) and sometimes as ISO
 ``yyyy-MM-dd HH:mm:ss``.  Anything else - junk text, empty text, an impossible
 date such as 31 February or month 13 - becomes null.
 
-The value is a wall-clock time with no zone, so it is built field by field
-with ``try_make_timestamp_ntz``: the result never depends on the session time
-zone, and an impossible date or time gives null instead of an error.
+The value is a wall-clock time with no zone.  The till format is rewritten as
+ISO text by one regular-expression replacement and both forms go through
+``try_cast`` to ``timestamp_ntz``: the cast checks the calendar (31 February,
+hour 24 and minute 60 give null, not an error), never consults the session time
+zone, and stays inside generated code, which is several times cheaper per row
+than splitting the text and assembling the fields one by one.
 """
 
 from __future__ import annotations
@@ -19,20 +22,15 @@ from pyspark.sql import functions as F
 US_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 # ISO format with seconds, e.g. 2022-03-14 09:05:00.
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-
-
-def _int(parts: Column, i: int) -> Column:
-    return parts.getItem(i).try_cast("int")
+# The till format's fields, captured for reordering into ISO order.
+US_FIELDS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+US_AS_ISO = "$3-$1-$2 $4:$5"
 
 
 def parse_invoice_time(text: Column | str) -> Column:
     """``timestamp_ntz`` from invoice-time text; null when it is not a valid time."""
     text = F.col(text) if isinstance(text, str) else text
-    us = F.split(text, "[/ :]")
-    iso = F.split(text, "[- :]")
-    from_us = F.try_make_timestamp_ntz(
-        _int(us, 2), _int(us, 0), _int(us, 1), _int(us, 3), _int(us, 4), F.lit(0))
-    from_iso = F.try_make_timestamp_ntz(
-        _int(iso, 0), _int(iso, 1), _int(iso, 2), _int(iso, 3), _int(iso, 4), _int(iso, 5))
+    from_us = F.regexp_replace(text, US_FIELDS, US_AS_ISO).try_cast("timestamp_ntz")
+    from_iso = text.try_cast("timestamp_ntz")
     return (F.when(text.rlike(US_PATTERN), from_us)
              .when(text.rlike(ISO_PATTERN), from_iso))
