@@ -79,7 +79,7 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
     amount (exact decimal sum, returned as double).
     """
     per = customer_aggregates(lines)
-    return _with_recency(per).select(
+    return _with_recency(per, last_ts_scalar(lines)).select(
         "customer_id", "recency", "frequency",
         F.col("monetary_dec").cast("double").alias("monetary"))
 
@@ -115,9 +115,11 @@ def customer_features(lines: DataFrame, morning=MORNING, night=NIGHT) -> DataFra
     """One row per customer: recency, frequency, monetary, morning and night shares.
 
     RFM and time-of-day shares come from a single aggregation over the lines
-    rather than two aggregations and a join.
+    rather than two aggregations and a join.  The reference time is the latest
+    line time, a scalar subquery that needs no shuffle by customer.
     """
-    return features_from_aggregates(customer_aggregates(lines, morning, night))
+    return features_from_aggregates(customer_aggregates(lines, morning, night),
+                                    last_ts_scalar(lines))
 
 
 def last_purchase(lines: DataFrame) -> DataFrame:

@@ -119,7 +119,11 @@ def stratified_split(df: DataFrame, label: str = "label", test_size: float = 0.2
     floor or ceiling of its proportional quota.  Within each class, training
     rows are dealt to folds round-robin in rank order, so class fold sizes
     differ by at most one.
+
+    The input is read three times (class counts, prefix offsets, ranking), so
+    it is materialized once first instead of being re-derived each time.
     """
+    df = cut_lineage(df)
     class_counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     n = sum(class_counts.values())
     total = math.ceil(Decimal(str(test_size)) * n)
@@ -239,7 +243,7 @@ def _fold_f1(model: Model, held: DataFrame, label: str) -> float:
 
 
 def cross_validate(train: DataFrame, candidates: Sequence[str] = CANDIDATES, folds: int = 5,
-                   seed: int = 42, label: str = "label", parallel_fits: int = 4) -> list[tuple[str, float, list[float]]]:
+                   seed: int = 42, label: str = "label", parallel_fits: int = 8) -> list[tuple[str, float, list[float]]]:
     """Mean F1 of class 1 over the folds for each candidate: fit on the other
     folds, score the held-out fold.  Returns (name, mean_f1, per-fold F1)."""
     data = train.withColumn("label", F.col(label).cast("double"))
@@ -280,7 +284,7 @@ class RepurchaseFit:
 
 def fit_and_score(table: DataFrame, seed: int = 42, test_size: float = 0.2, folds: int = 5,
                   candidates: Sequence[str] = CANDIDATES, inputs: Sequence[str] = MODEL_INPUTS,
-                  parallel_fits: int = 4) -> RepurchaseFit:
+                  parallel_fits: int = 8) -> RepurchaseFit:
     """Split, cross-validate the candidates, refit the winner on all training
     rows and score the held-out rows.
 
