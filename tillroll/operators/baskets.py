@@ -50,10 +50,8 @@ def _fpgrowth_itemsets(baskets: DataFrame, count: int, n_baskets: int,
     # FP-Growth keeps itemsets with freq >= ceil(minSupport * N); asking for
     # (c - 0.5) / N makes that bound exactly c.
     fp = FPGrowth(itemsCol="items", minSupport=(count - 0.5) / n_baskets, minConfidence=1.0)
-    # Each basket sends one conditional prefix to every item group it touches,
-    # so more groups than task slots only duplicate work; one group per slot
-    # keeps every core busy.
-    fp = fp.setNumPartitions(num_partitions or baskets.sparkSession.sparkContext.defaultParallelism)
+    if num_partitions:
+        fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(baskets.select("items"))
     return model.freqItemsets.select(F.array_sort("items").alias("items"),
                                      F.col("freq").cast("bigint").alias("freq"))
