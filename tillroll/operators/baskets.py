@@ -50,6 +50,9 @@ def _fpgrowth_itemsets(baskets: DataFrame, count: int, n_baskets: int,
     # FP-Growth keeps itemsets with freq >= ceil(minSupport * N); asking for
     # (c - 0.5) / N makes that bound exactly c.
     fp = FPGrowth(itemsCol="items", minSupport=(count - 0.5) / n_baskets, minConfidence=1.0)
+    # By default the item groups follow the basket table's partitions, which
+    # adaptive execution sizes from the data; more groups than the data needs
+    # only duplicate conditional prefixes.
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(baskets.select("items"))
