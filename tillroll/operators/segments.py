@@ -89,7 +89,7 @@ def stable_centres(scaled: DataFrame, centres: Sequence[Sequence[float]],
 
 def kmeans_fit(scaled: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10,
                max_iter: int = 300, cols: Sequence[str] = Z_COLS,
-               parallel_fits: int = 4) -> tuple[list[list[float]], float]:
+               parallel_fits: int = 10) -> tuple[list[list[float]], float]:
     """Euclidean k-means: ``restarts`` MLlib fits (seeds ``seed``,
     ``seed + 1``, ...), keeping the one with the least total squared distance.
 
