@@ -247,11 +247,14 @@ def cross_validate(train: DataFrame, candidates: Sequence[str] = CANDIDATES, fol
     """Mean F1 of class 1 over the folds for each candidate: fit on the other
     folds, score the held-out fold.  Returns (name, mean_f1, per-fold F1)."""
     data = train.withColumn("label", F.col(label).cast("double"))
+    # one small job gives every fit its row count (a row per fold)
+    fold_sizes = {r[0]: r[1] for r in data.groupBy("fold").count().collect()}
+    total = sum(fold_sizes.values())
 
     def run(task):
         name, f = task
         fit_rows = data.filter(F.col("fold") != f)
-        n_fit = fit_rows.count()
+        n_fit = total - fold_sizes.get(f, 0)
         model = estimator(name, n_fit, seed).fit(fit_rows)
         return name, f, _fold_f1(model, data.filter(F.col("fold") == f), "label")
 
