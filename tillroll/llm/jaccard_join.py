@@ -129,9 +129,10 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     volume = rows.agg(F.sum(F.length("ngrams"))).first()[0] or 0
 
     def run(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         part, node = table["part"].to_numpy(), table["node"].to_numpy()
         order = np.lexsort((node, part))
         order = order[np.r_[True, (np.diff(part[order]) != 0) | (np.diff(node[order]) != 0)]]
