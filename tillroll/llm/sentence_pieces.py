@@ -26,6 +26,7 @@ from tillroll.llm.words import buffers, mix, per_block, span_hashes
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+_SLOTS = np.uint64((1 << 20) - 1)
 
 
 @dataclass
@@ -36,9 +37,13 @@ class Pieces:
     """
 
     keys: np.ndarray
+    slots: np.ndarray  # the piece by the low bits of its key, and by others if that place was taken
+    more_slots: np.ndarray
+    shift: np.uint64
+    begins: np.ndarray  # flags by the low bits of the keys of all beginnings of pieces
     ids: np.ndarray
     weights: np.ndarray
-    sizes: np.ndarray
+    longest: int
     byte_ids: np.ndarray
     byte_weight: float
     solo: np.ndarray
@@ -86,12 +91,31 @@ def load_pieces(model_file: str, smoothing: float) -> Pieces:
             solo[list(texts[i])] = False
     ids = np.array(plain)
     keys = span_hashes(flat, text_at[ids], text_at[ids + 1])
-    order = np.argsort(keys)
-    return Pieces(keys[order], ids[order], smoothing * scores[order],
-                  np.unique(text_at[ids + 1] - text_at[ids]), byte_ids,
+    slots, more_slots, shift = _place(keys)
+    size_of = text_at[ids + 1] - text_at[ids]
+    begins = np.zeros(int(_SLOTS) + 1, dtype=bool)
+    for size in range(1, size_of.max() + 1):
+        start = text_at[ids[size_of >= size]]
+        begins[(span_hashes(flat, start, start + size) & _SLOTS).astype(np.int64)] = True
+    return Pieces(keys, slots, more_slots, shift, begins, ids, smoothing * scores, int(size_of.max()), byte_ids,
                   smoothing * (scores.min() - 1), solo, flat, text_at)
 
 
+def _place(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]:
+    """Give each key a slot by its low bits; those that find it taken get one by higher bits."""
+    slots = np.zeros(int(_SLOTS) + 1, dtype=np.int64)
+    low = (keys & _SLOTS).astype(np.int64)
+    slots[low] = np.arange(len(keys))
+    late = np.flatnonzero(slots[low] != np.arange(len(keys)))
+    for shift in map(np.uint64, range(20, 44)):
+        high = (keys[late] >> shift & _SLOTS).astype(np.int64)
+        if len(np.unique(high)) == len(late):
+            more = np.zeros(int(_SLOTS) + 1, dtype=np.int64)
+            more[high] = late
+            return slots, more, shift
+    raise ValueError("the vocabulary is too large for the table of slots")
+
+
 @dataclass
 class Lattice:
     """Chunks side by side.  A node is a place between bytes; each edge is one piece.
@@ -115,47 +139,58 @@ def build_lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np
     inner = np.repeat(np.arange(len(starts)), length)
     within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
     at, node, room = starts[inner] + within, begin[inner] + within, length[inner] - within
-    head = (data[at] & 0xC0) != 0x80
+    lead = data[at]
+    head = (lead & 0xC0) != 0x80
     sources, targets, ids, weights = [], [], [], []
     covered = np.zeros(len(at), dtype=bool)
-    width = np.select([data[at] < 0x80, data[at] < 0xE0, data[at] < 0xF0], [1, 2, 3], 4)
-    for size in pieces.sizes:
-        fit = np.flatnonzero(head & (room >= size))
+    width = np.select([lead < 0x80, lead < 0xE0, lead < 0xF0], [1, 2, 3], 4)
+    fit = np.flatnonzero(head)
+    for size in range(1, pieces.longest + 1):
+        fit = fit[room[fit] >= size]
         keys = span_hashes(data, at[fit], at[fit] + size)
-        k = np.minimum(np.searchsorted(pieces.keys, keys), len(pieces.keys) - 1)
+        slot = (keys & _SLOTS).astype(np.int64)
+        open_ended = pieces.begins[slot]
+        fit, keys, slot = fit[open_ended], keys[open_ended], slot[open_ended]
+        k = pieces.slots[slot]
+        other = np.flatnonzero(pieces.keys[k] != keys)
+        k[other] = pieces.more_slots[(keys[other] >> pieces.shift & _SLOTS).astype(np.int64)]
         hit = pieces.keys[k] == keys
-        fit, k = fit[hit], k[hit]
-        covered[fit[width[fit] == size]] = True
-        sources.append(node[fit])
-        targets.append(node[fit] + size)
+        found, k = fit[hit], k[hit]
+        covered[found[width[found] == size]] = True
+        sources.append(node[found])
+        targets.append(node[found] + size)
         ids.append(pieces.ids[k])
         weights.append(pieces.weights[k])
     lone = np.flatnonzero(~covered[np.maximum.accumulate(np.where(head, np.arange(len(at)), 0))]) if len(at) else at
     sources.append(node[lone])
     targets.append(node[lone] + 1)
-    ids.append(pieces.byte_ids[data[at[lone]]])
+    ids.append(pieces.byte_ids[lead[lone]])
     weights.append(np.full(len(lone), pieces.byte_weight))
-    source, target, piece, weight = (np.concatenate(x) for x in (sources, targets, ids, weights))
+    target = np.concatenate(targets)
+    order = np.argsort(target, kind="stable")
+    source, target, piece, weight = (np.concatenate(x)[order] for x in (sources, targets, ids, weights))
 
     nodes = int((length + 1).sum())
-    depth = np.zeros(nodes, dtype=np.int64)
+    depth = np.zeros(nodes, dtype=np.uint16 if length.max(initial=0) < 1 << 16 else np.int64)
     depth[node + 1] = within + 1
-    by_depth = np.lexsort((target, depth[target]))
-    source, target, piece, weight = source[by_depth], target[by_depth], piece[by_depth], weight[by_depth]
+    depth = depth[target]
+    by_depth = np.argsort(depth, kind="stable")
     total = np.zeros(nodes)
     share = np.empty(len(source))
-    steps = np.searchsorted(depth[target], np.arange(1, length.max(initial=0) + 2))
+    steps = np.searchsorted(depth[by_depth], np.arange(1, length.max(initial=0) + 2))
     for lo, hi in zip(steps[:-1], steps[1:]):
-        group = np.flatnonzero(np.r_[True, target[lo + 1:hi] != target[lo:hi - 1]])
+        if lo == hi:  # all chunks are within a character here
+            continue
+        edges = by_depth[lo:hi]
+        ends_at = target[edges]
+        group = np.flatnonzero(np.r_[True, ends_at[1:] != ends_at[:-1]])
         sizes = np.diff(np.r_[group, hi - lo])
-        value = total[source[lo:hi]] + weight[lo:hi]
+        value = total[source[edges]] + weight[edges]
         top = np.maximum.reduceat(value, group)
         value = np.exp(value - np.repeat(top, sizes))
         mass = np.add.reduceat(value, group)
-        total[target[lo:hi][group]] = top + np.log(mass)
-        share[lo:hi] = value / np.repeat(mass, sizes)
-    order = np.lexsort((-share, target))
-    source, target, piece, share = source[order], target[order], piece[order], share[order]
+        total[ends_at[group]] = top + np.log(mass)
+        share[edges] = value / np.repeat(mass, sizes)
     first = np.searchsorted(target, np.arange(nodes + 1))
     run = np.cumsum(share)
     upto = run - np.repeat(np.r_[0.0, run][first[:-1]], np.diff(first))

@@ -127,7 +127,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     lanes = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
     lengths = ends - starts
-    out = mix(lengths.astype(np.uint64))
+    out = _absorb(_M2, lengths.astype(np.uint64))
     left = np.minimum(lengths, 8)
     out = _absorb(out, lanes[starts] & _TAIL[left])
     more = np.flatnonzero(lengths > 8)
