@@ -15,9 +15,10 @@ from tillroll.streaming import incremental as I
 
 def test_deliveries_merge_to_batch_result(spark, scratch_dir, odd_dir):
     store = os.path.join(scratch_dir, "store_odd")
-    lines = read_invoice_lines(spark, odd_dir).withColumn("delivery", I.delivery_day())
-    days = sorted(r[0] for r in lines.select("delivery").distinct().collect())
-    first = I.apply_deliveries(spark, lines.filter(F.col("delivery") <= days[len(days) // 3]), store)
+    lines = read_invoice_lines(spark, odd_dir)
+    day = I.delivery_day()
+    days = sorted(r[0] for r in lines.select(day).distinct().collect())
+    first = I.apply_deliveries(spark, lines.filter(day <= days[len(days) // 3]), store)
     assert first == days[: len(days) // 3 + 1]
     # a later run that stopped before committing leaves an unmarked version
     stage.new_version_path(store)
@@ -26,10 +27,20 @@ def test_deliveries_merge_to_batch_result(spark, scratch_dir, odd_dir):
     rest = I.apply_deliveries(spark, lines, store)
     assert sorted(first + rest) == days
     assert I.apply_deliveries(spark, lines, store) == []
-    assert I.apply_deliveries(spark, lines.filter(F.col("delivery") == days[0]), store) == []
+    assert I.apply_deliveries(spark, lines.filter(day == days[0]), store) == []
     assert_same(I.store_features(spark, store), odd_dir, CUSTOMER_FEATURES_SQL)
 
 
+def test_a_day_that_grows_is_taken_in(spark, scratch_dir, small_dir):
+    store = os.path.join(scratch_dir, "store_growing")
+    lines = read_invoice_lines(spark, small_dir)
+    early = F.pmod(F.xxhash64("invoice_no"), F.lit(2)) == 0
+    I.apply_deliveries(spark, lines.filter(early), store)
+    assert I.apply_deliveries(spark, lines, store)
+    assert_same(I.store_features(spark, store), small_dir, CUSTOMER_FEATURES_SQL)
+    assert I.apply_deliveries(spark, lines, store) == []
+
+
 def test_query_is_idempotent(spark, small_dir):
     first = I.upsert_customer_features_query(spark, small_dir)
     assert_same(first, small_dir, CUSTOMER_FEATURES_SQL)

@@ -1,18 +1,15 @@
-"""Applying invoice-line deliveries to a customer-features store by merging.
-
-A delivery is a group of raw lines identified by a delivery id (for the
-nightly export, the UTC day the lines were loaded).  The store keeps, in one
-versioned folder, the per-(customer, invoice) partials and the list of applied
-delivery ids.  Applying deliveries merges the partials of the new lines into
-the state and writes both parts as a new version; the version counts only
-once its commit marker is written, so a stop part way leaves the previous
-version current and the retry applies the same deliveries again.  Deliveries
-already listed are filtered out with an anti-join, so re-applying one changes
-nothing.
-
-The customer features are derived from the partials on read, with recency
-counted to the latest purchase over all applied lines, so they always equal a
-batch run over the same lines.
+"""Keeping customer features current as new invoice lines are exported.
+
+A delivery is the lines loaded on one UTC day.  The store keeps one row of figures
+for each customer, and how many lines of each delivery it has taken in.  A day that
+is new, or has more lines than were taken in, makes its customers change: their
+figures are computed again from all their lines and put in place of the old ones,
+and everyone else's stay.  Both parts are written as a new version, which counts
+only once its commit marker is written, so a stop part way changes nothing and the
+next run does the same work again.
+
+Recency is counted on reading, to the latest purchase of all customers, so the
+features always equal a batch run over the same lines.
 """
 
 from __future__ import annotations
@@ -23,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.features import customer_aggregates, features_from_aggregates
 from tillroll.sources import stage
-from tillroll.streaming.partials import (customer_partials, features_from_partials,
-                                         merge_customer_partials)
 
-STATE = "partials"
+STATE = "customers"
 APPLIED = "applied"
 COMMIT_MARKER = "_COMMITTED"
 
@@ -53,40 +49,48 @@ def _mark_committed(spark: SparkSession, path: str) -> None:
 
 
 def applied_deliveries(spark: SparkSession, store: str) -> DataFrame:
-    """The delivery ids already merged into the store."""
+    """The deliveries in the store, and how many lines of each were taken in."""
     path = _latest(spark, store)
     if path is None:
-        return spark.createDataFrame([], "delivery string")
+        return spark.createDataFrame([], "delivery string, lines long")
     return spark.read.parquet(posixpath.join(path, APPLIED))
 
 
-def apply_deliveries(spark: SparkSession, lines: DataFrame, store: str,
-                     delivery_col: str = "delivery") -> list[str]:
-    """Merge every delivery in ``lines`` that the store has not applied yet.
+def apply_deliveries(spark: SparkSession, lines: DataFrame, store: str) -> list[str]:
+    """Take in every delivery of ``lines`` that has lines the store does not know.
 
-    ``lines`` are raw invoice lines with a ``delivery_col`` id.  Pending
-    deliveries are merged in one pass, which equals applying them one by one
-    in any order because every merged figure is a sum, a count or a maximum.
-    Returns the newly applied delivery ids.
+    ``lines`` is the whole table of raw invoice lines as exported so far, to which
+    exports only add.  Counting the lines of each day reads one column, and only
+    the days that changed are read to find their customers.  Returns those days.
     """
-    current = _latest(spark, store)
     done = applied_deliveries(spark, store)
-    pending_lines = lines.join(F.broadcast(done.withColumnRenamed("delivery", delivery_col)),
-                               delivery_col, "left_anti")
-    pending = [r[0] for r in pending_lines.select(delivery_col).distinct().collect()]
+    now = lines.groupBy(delivery_day().alias("delivery")).agg(F.count(F.lit(1)).alias("lines"))
+    known = {r["delivery"]: r["lines"] for r in done.collect()}
+    counted = {r["delivery"]: r["lines"] for r in now.collect()}
+    pending = [day for day, n in counted.items() if n > known.get(day, 0)]
     if not pending:
         return []
-    delta = customer_partials(clean_lines(pending_lines.drop(delivery_col)))
-    if current is None:
-        state = merge_customer_partials(delta)
-    else:
-        state = merge_customer_partials(spark.read.parquet(posixpath.join(current, STATE)), delta)
-    new_ids = spark.createDataFrame([(d,) for d in pending], "delivery string")
+    dated = [day for day in pending if day is not None]
+    loaded = F.col("ingested_at")
+    of_days = delivery_day().isin(dated)
+    if dated:  # also as a range, which the scan can use; a day wider, for any session time zone
+        of_days &= (loaded >= F.to_timestamp(F.lit(min(dated))) - F.expr("INTERVAL 1 DAY")) & (
+            loaded < F.to_timestamp(F.lit(max(dated))) + F.expr("INTERVAL 2 DAY"))
+    if None in pending:
+        of_days |= loaded.isNull()
+    clean = clean_lines(lines)
+    changed = clean_lines(lines.filter(of_days)).select("customer_id").distinct()
+    fresh = customer_aggregates(clean.join(changed, "customer_id", "left_semi"))
+    current = _latest(spark, store)
+    if current is not None:
+        before = spark.read.parquet(posixpath.join(current, STATE))
+        fresh = before.join(changed, "customer_id", "left_anti").unionByName(fresh)
     path = stage.new_version_path(store)
-    state.write.mode("errorifexists").parquet(posixpath.join(path, STATE))
-    done.unionByName(new_ids).write.mode("errorifexists").parquet(posixpath.join(path, APPLIED))
+    fresh.write.mode("errorifexists").parquet(posixpath.join(path, STATE))
+    spark.createDataFrame(list((known | {d: counted[d] for d in pending}).items()), "delivery string, lines long") \
+        .write.mode("errorifexists").parquet(posixpath.join(path, APPLIED))
     _mark_committed(spark, path)
-    return sorted(pending)
+    return sorted(pending, key=str)
 
 
 def store_features(spark: SparkSession, store: str) -> DataFrame:
@@ -94,7 +98,7 @@ def store_features(spark: SparkSession, store: str) -> DataFrame:
     path = _latest(spark, store)
     if path is None:
         raise FileNotFoundError(f"no committed customer-features store under {store}")
-    return features_from_partials(spark.read.parquet(posixpath.join(path, STATE)))
+    return features_from_aggregates(spark.read.parquet(posixpath.join(path, STATE)))
 
 
 def upsert_customer_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +111,5 @@ def upsert_customer_features_query(spark: SparkSession, data_dir: str) -> DataFr
     from tillroll.sources.tables import read_invoice_lines
 
     store = posixpath.join(stage_root(spark, data_dir), "customer_features_store")
-    lines = read_invoice_lines(spark, data_dir).withColumn("delivery", delivery_day())
-    apply_deliveries(spark, lines, store)
+    apply_deliveries(spark, read_invoice_lines(spark, data_dir), store)
     return store_features(spark, store)
