@@ -21,7 +21,8 @@ def test_export_stage_csv_round_trip(spark, odd_dir):
 
 def test_csv_keeps_edge_spaces_quotes_and_accents(spark, scratch_dir):
     # Made-up product texts with the quirks the till produces.
-    rows = [("1", "CAFÉ MUG ", 'FRAME 7"" SIZE, X'), ("2", "CAFÉ MUG", " lead"), ("3", None, "")]
+    rows = [("1", "CAFÉ MUG ", 'FRAME 7"" SIZE, X'), ("2", "CAFÉ MUG", " lead"), ("3", None, ""),
+            ("4", "two\nlines", "a\r\nb")]
     df = spark.createDataFrame(rows, "k string, a string, b string")
     path = os.path.join(scratch_dir, "quirks_csv")
     csv_io.write_stage_csv(df, path)
@@ -61,6 +62,18 @@ def test_load_or_build_reuses_only_complete_versions(spark, scratch_dir, small_d
     assert_same(stage.read_latest(spark, base), small_dir, CLEAN_LINES_SQL)
 
 
+def test_later_stages_follow_new_clean_lines(spark, scratch_dir, small_dir):
+    stage_dir = os.path.join(scratch_dir, "stage_refreshed")
+    raw = read_invoice_lines(spark, small_dir)
+    some = jobs.customer_feature_job(spark, raw.filter("customer_id % 2 = 0"), stage_dir).count()
+    jobs.rules_and_segments_job(spark, stage_dir, min_support=0.05, restarts=1)
+    stage.save_version(jobs.build_clean_lines(raw), os.path.join(stage_dir, jobs.CLEAN_LINES))
+    with pytest.raises(FileNotFoundError, match="customer_features, customer_segments"):
+        jobs.repurchase_campaign_job(spark, stage_dir, read_campaign_rules(spark, small_dir))
+    everyone = jobs.build_clean_lines(raw).select("customer_id").distinct().count()
+    assert jobs.rules_and_segments_job(spark, stage_dir, min_support=0.05, restarts=1).count() == everyone > some
+
+
 def test_stage_three_names_missing_tables(spark, scratch_dir, small_dir):
     empty = os.path.join(scratch_dir, "stage_empty")
     with pytest.raises(FileNotFoundError, match="customer_segments"):

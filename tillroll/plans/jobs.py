@@ -63,9 +63,14 @@ def _table(stage_dir: str, name: str) -> str:
     return posixpath.join(stage_dir, name)
 
 
-def _save_parquet(df: DataFrame, stage_dir: str, name: str) -> DataFrame:
+def _save_parquet(df: DataFrame, stage_dir: str, name: str, source: str | None = None) -> DataFrame:
     spark = df.sparkSession
-    return spark.read.parquet(stage.save_version(df, _table(stage_dir, name)))
+    return spark.read.parquet(stage.save_version(df, _table(stage_dir, name), source=source))
+
+
+def _clean_version(spark: SparkSession, stage_dir: str) -> str | None:
+    """The saved clean lines in use; tables made from older ones are out of date."""
+    return stage.latest_complete_version(spark, _table(stage_dir, CLEAN_LINES))
 
 
 def _log_rows(title: str, df: DataFrame) -> list:
@@ -86,8 +91,9 @@ def customer_feature_job(spark: SparkSession, raw: DataFrame, stage_dir: str) ->
     the clean lines; returns the saved customer features.
     """
     clean = _save_parquet(build_clean_lines(raw), stage_dir, CLEAN_LINES)
-    customers = _save_parquet(features.customer_features(clean), stage_dir, CUSTOMER_FEATURES)
-    products = _save_parquet(features.product_features(clean), stage_dir, PRODUCT_FEATURES)
+    source = _clean_version(spark, stage_dir)
+    customers = _save_parquet(features.customer_features(clean), stage_dir, CUSTOMER_FEATURES, source)
+    products = _save_parquet(features.product_features(clean), stage_dir, PRODUCT_FEATURES, source)
     log.info("clean lines: %d, customer features: %d, product features: %d",
              clean.count(), customers.count(), products.count())
     preview_cols = ["invoice_no", "customer_id", "quantity", "total_amount"]
@@ -117,9 +123,10 @@ def rules_and_segments_job(spark: SparkSession, stage_dir: str, raw: DataFrame |
     segments table.
     """
     clean = _clean_lines_stage(spark, stage_dir, raw)
-    found = stage.read_latest(spark, _table(stage_dir, CUSTOMER_FEATURES))
-    customers = found if found is not None else _save_parquet(
-        features.customer_features(clean), stage_dir, CUSTOMER_FEATURES)
+    source = _clean_version(spark, stage_dir)
+    saved = stage.latest_complete_version(spark, _table(stage_dir, CUSTOMER_FEATURES), source)
+    customers = spark.read.parquet(saved) if saved else _save_parquet(
+        features.customer_features(clean), stage_dir, CUSTOMER_FEATURES, source)
 
     baskets = B.build_baskets(clean).persist(StorageLevel.MEMORY_AND_DISK)
     n = baskets.count()
@@ -141,7 +148,7 @@ def rules_and_segments_job(spark: SparkSession, stage_dir: str, raw: DataFrame |
     segments = named.select(*features.FEATURE_COLUMNS, "cluster", "segment")
     itemsets.unpersist()
     baskets.unpersist()
-    return _save_parquet(segments, stage_dir, CUSTOMER_SEGMENTS)
+    return _save_parquet(segments, stage_dir, CUSTOMER_SEGMENTS, source)
 
 
 # ------------------------------------------------------------------ stage 3
@@ -150,12 +157,14 @@ def repurchase_campaign_job(spark: SparkSession, stage_dir: str, campaign_rules:
     """Label repurchase, pick the best classifier by cross-validated F1,
     score held-out customers and choose a campaign per segment.
 
-    Stops with an error naming any missing input table.  Writes the campaign
+    Stops with an error naming any input table that is missing or was made from
+    older clean lines than those in use.  Writes the campaign
     strategies (UTF-8 CSV with a byte-order mark) and the predictions; returns
     the saved predictions.
     """
-    paths = stage.require_tables(spark, stage_dir, [CLEAN_LINES, CUSTOMER_FEATURES, CUSTOMER_SEGMENTS])
-    clean = spark.read.parquet(paths[CLEAN_LINES])
+    source = _clean_version(spark, stage_dir)
+    paths = stage.require_tables(spark, stage_dir, [CUSTOMER_FEATURES, CUSTOMER_SEGMENTS], source)
+    clean = spark.read.parquet(source or stage.require_tables(spark, stage_dir, [CLEAN_LINES])[CLEAN_LINES])
     segments = spark.read.parquet(paths[CUSTOMER_SEGMENTS])
     labels = P.repurchase_label(clean, horizon_days)
     table = cut_lineage(P.model_table(S.one_hot_segments(segments), labels))
@@ -188,7 +197,8 @@ def end_to_end_run(spark: SparkSession, raw: DataFrame, campaign_rules: DataFram
 # ------------------------------------------------------------------ folders
 def stage_root(spark: SparkSession, data_dir: str) -> str:
     """Stage folder for one input folder, below the shared checkpoint folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return posixpath.join(checkpoint_root(spark), "tillroll-stages", key)
 
 
@@ -206,7 +216,8 @@ def customer_feature_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ensure_stage_one(spark: SparkSession, data_dir: str, stage_dir: str) -> None:
-    if stage.latest_complete_version(spark, _table(stage_dir, CUSTOMER_FEATURES)) is None:
+    source = _clean_version(spark, stage_dir)
+    if source is None or stage.latest_complete_version(spark, _table(stage_dir, CUSTOMER_FEATURES), source) is None:
         customer_feature_job(spark, read_invoice_lines(spark, data_dir), stage_dir)
 
 
@@ -221,7 +232,8 @@ def repurchase_campaign_job_query(spark: SparkSession, data_dir: str) -> DataFra
     """Stage 3, running the earlier stages first when their tables are missing."""
     stage_dir = stage_root(spark, data_dir)
     _ensure_stage_one(spark, data_dir, stage_dir)
-    if stage.latest_complete_version(spark, _table(stage_dir, CUSTOMER_SEGMENTS)) is None:
+    source = _clean_version(spark, stage_dir)
+    if stage.latest_complete_version(spark, _table(stage_dir, CUSTOMER_SEGMENTS), source) is None:
         rules_and_segments_job(spark, stage_dir, read_invoice_lines(spark, data_dir))
     return repurchase_campaign_job(spark, stage_dir, read_campaign_rules(spark, data_dir))
 

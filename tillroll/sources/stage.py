@@ -44,24 +44,37 @@ def new_version_path(base: str) -> str:
     return posixpath.join(base, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def latest_complete_version(spark: SparkSession, base: str) -> str | None:
-    """The newest version folder under ``base`` that has a commit marker."""
+def _source_marker(path: str, source: str) -> str:
+    return posixpath.join(path, f"_FROM-{posixpath.basename(source)}")
+
+
+def latest_complete_version(spark: SparkSession, base: str, source: str | None = None) -> str | None:
+    """The newest version folder under ``base`` that has a commit marker.
+
+    With ``source``, only versions that were made from that version of another
+    table count.
+    """
     for name in sorted((n for n in list_dirs(spark, base) if n.startswith(VERSION_PREFIX)),
                        reverse=True):
         candidate = posixpath.join(base, name)
-        if path_exists(spark, posixpath.join(candidate, SUCCESS_MARKER)):
+        if (path_exists(spark, posixpath.join(candidate, SUCCESS_MARKER))
+                and (source is None or path_exists(spark, _source_marker(candidate, source)))):
             return candidate
     return None
 
 
 def save_version(df: DataFrame, base: str, fmt: str = "parquet",
-                 writer: Callable[[DataFrame, str], None] | None = None) -> str:
-    """Write ``df`` as a new version under ``base``; returns its folder."""
+                 writer: Callable[[DataFrame, str], None] | None = None,
+                 source: str | None = None) -> str:
+    """Write ``df`` as a new version under ``base``, made from ``source``; returns its folder."""
     path = new_version_path(base)
     if writer is not None:
         writer(df, path)
     else:
         df.write.mode("errorifexists").format(fmt).save(path)
+    if source is not None:
+        marker, fs = _jvm_path(df.sparkSession, _source_marker(path, source))
+        fs.create(marker, False).close()
     return path
 
 
@@ -91,12 +104,13 @@ def load_or_build(spark: SparkSession, base: str, build: Callable[[], DataFrame]
     return reader.parquet(path)
 
 
-def require_tables(spark: SparkSession, stage_dir: str, names: list[str]) -> dict[str, str]:
-    """Newest complete version of each named stage table; raises naming every
-    missing one."""
+def require_tables(spark: SparkSession, stage_dir: str, names: list[str],
+                   source: str | None = None) -> dict[str, str]:
+    """Newest complete version of each named stage table, made from ``source``
+    if that is given; raises naming every missing one."""
     found, missing = {}, []
     for name in names:
-        path = latest_complete_version(spark, posixpath.join(stage_dir, name))
+        path = latest_complete_version(spark, posixpath.join(stage_dir, name), source)
         if path is None:
             missing.append(name)
         else:
