@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("invoice_lines", "stock_catalog", "campaign_rules")
+TABLES = ("invoice_lines", "stock_catalog", "campaign_rules", "cancellations")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
