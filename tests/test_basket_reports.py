@@ -120,9 +120,29 @@ def test_approx_itemsets_within_bound(spark, odd_dir):
         assert abs(exact[items] - s) <= 0.002
 
 
-def test_sample_size_does_not_grow_with_data():
-    assert B.sample_size_for(0.002, 0.01) == B.sample_size_for(0.002, 0.01)
-    assert 10_000 < B.sample_size_for(0.002, 0.01) < 1_000_000
+def test_itemsets_from_a_part_of_the_baskets(spark):
+    """With wide bounds a few hundred of 20,000 baskets are drawn, by invoice number alone."""
+    baskets = spark.range(20_000).selectExpr(
+        "CAST(id AS string) AS invoice_no",
+        "CASE WHEN id % 10 < 4 THEN array('cup', 'jar') WHEN id % 10 < 7 THEN array('cup') ELSE array('tin') END AS items")
+    eps = 0.08
+    assert 1.2 * B.sample_size_for(eps, 0.2) < 5_000
+    found = {tuple(r["items"]): r["support"] for r in B.approx_frequent_itemsets(baskets, 0.2, eps).collect()}
+    exact = {("cup",): 0.7, ("jar",): 0.4, ("cup", "jar"): 0.4, ("tin",): 0.3}
+    assert set(found) == set(exact) and all(abs(found[k] - exact[k]) <= eps for k in exact)
+    again = B.approx_frequent_itemsets(baskets.repartition(7), 0.2, eps).collect()
+    assert found == {tuple(r["items"]): r["support"] for r in again}
+
+
+def test_customers_who_share_an_invoice_bought_the_whole_basket(spark, scratch_dir, monkeypatch):
+    lines = [(1, "a", "cup"), (2, "a", "jar"), (3, "b", "cup"), (4, "c", "cup"), (4, "c", "tin")]
+    clean = spark.createDataFrame(lines, "customer_id long, invoice_no string, description string")
+    rules = spark.createDataFrame([(["cup"], ["jar"], 0.5, 0.5, 2.0), (["cup"], ["tin"], 0.5, 0.4, 1.0)],
+                                  "antecedent array<string>, consequent array<string>, support double, confidence double, lift double")
+    monkeypatch.setattr(R, "clean_invoice_lines", lambda *_: clean)
+    monkeypatch.setattr(R, "mined_rules", lambda *_: rules)
+    got = {(r["customer_id"], r["item"]) for r in R.rule_based_recommendations(spark, scratch_dir).collect()}
+    assert got == {(1, "tin"), (2, "tin"), (3, "jar"), (3, "tin"), (4, "jar")}
 
 
 @pytest.mark.parametrize("name", ["segment_basket_rules", "rule_based_recommendations"])

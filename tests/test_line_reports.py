@@ -52,7 +52,9 @@ def test_rejected_plus_clean_is_input(spark, odd_dir):
     assert n_in == n_rej + n_clean
 
 
-def test_approx_within_five_percent(spark, odd_dir):
+@pytest.mark.parametrize("size", ["odd", "sf0.1"])
+def test_approx_within_five_percent(spark, odd_dir, data_root, size):
+    odd_dir = odd_dir if size == "odd" else f"{data_root}/{size}"
     exact = {r[0]: r[1] for r in R.product_features(spark, odd_dir).collect()}
     approx = {r[0]: r[1] for r in R.approx_product_reach(spark, odd_dir).collect()}
     assert set(exact) == set(approx)
@@ -73,6 +75,8 @@ def test_recency_at_least_one(spark, odd_dir):
 
 
 TIME_CASES = [
+    ("3/14/2022 9:05\n", None),
+    ("2022-03-14 09:05:00\n", None),
     ("3/14/2022 9:05", "2022-03-14 09:05:00"),
     ("07/04/2022 07:05", "2022-07-04 07:05:00"),
     ("12/31/2022 23:59", "2022-12-31 23:59:00"),

@@ -19,11 +19,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Till format: month/day/year hour:minute, e.g. 3/14/2022 9:05.
-US_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+US_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"
 # ISO format with seconds, e.g. 2022-03-14 09:05:00.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # The till format's fields, captured for reordering into ISO order.
-US_FIELDS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+US_FIELDS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 US_AS_ISO = "$3-$1-$2 $4:$5"
 
 

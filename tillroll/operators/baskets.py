@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import joined_items, round_even, shortened
+from tillroll.session import cut_lineage
 
 
 def build_baskets(lines: DataFrame, item: str = "description") -> DataFrame:
@@ -167,23 +168,20 @@ def sample_size_for(eps: float, support: float, confidence: float = 0.999,
 
 def approx_frequent_itemsets(baskets: DataFrame, min_support: float = 0.01,
                              eps: float = 0.002, seed: int = 42) -> DataFrame:
-    """Frequent itemsets estimated from a Bernoulli sample of baskets.
+    """Frequent itemsets estimated from a sample of baskets.
 
-    The sample size depends only on ``eps`` and ``min_support``, so on large
-    data the mining runs over a fixed-size sample; when the data is smaller
-    than that, every basket is used and the answer is exact.
+    A basket is drawn if a seeded hash of its invoice number lies below a rate.
+    The rate makes the expected sample ``sample_size_for(eps, min_support)``
+    baskets, whatever the size of the data, and is at most 1.
     """
     n = baskets.count()
-    need = sample_size_for(eps, min_support)
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, support double")
-    if need >= n:
-        sample, m = baskets, n
-    else:
-        sample = baskets.sample(withReplacement=False, fraction=min(1.0, 1.2 * need / n), seed=seed)
-        sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
-        m = sample.count()
-    found = frequent_itemsets(sample, min_support, n_baskets=m)
+    rate = min(1.0, 1.2 * sample_size_for(eps, min_support) / max(n, 1))
+    drawn = F.pmod(F.xxhash64("invoice_no", F.lit(seed)), F.lit(1 << 40)) < rate * (1 << 40)
+    sample = baskets.filter(drawn).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = cut_lineage(frequent_itemsets(sample, min_support, n_baskets=sample.count()))
+    finally:
+        sample.unpersist()
     return found.select("items", "support")
 
 

@@ -150,18 +150,23 @@ def forward_customer_features(lines: DataFrame, horizon_days: int = 30) -> DataF
     return customer_features(history_lines(lines, horizon_days))
 
 
-def approx_product_reach(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct invoices per product (HyperLogLog++, relative std ``rsd``)."""
-    est = F.approx_count_distinct("invoice_no", rsd)
+SKETCH_BITS = 14
+
+
+def _approx_invoices() -> Column:
+    """Distinct invoices from a sketch of 2^14 buckets: exact for few, within about 1% for many."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("invoice_no", F.lit(SKETCH_BITS)))
+
+
+def approx_product_reach(lines: DataFrame) -> DataFrame:
+    """Estimated distinct invoices per product."""
     return (lines.filter(F.col("stock_code").isNotNull())
-                 .groupBy("stock_code")
-                 .agg(F.greatest(est, F.lit(1)).cast("bigint").alias("approx_invoices")))
+                 .groupBy("stock_code").agg(_approx_invoices().alias("approx_invoices")))
 
 
-def approx_customer_frequency(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customer_frequency(lines: DataFrame) -> DataFrame:
     """Estimated distinct invoices and exact spend per customer, in one
     single-level aggregation (no distinct shuffle)."""
-    est = F.approx_count_distinct("invoice_no", rsd)
     return lines.groupBy("customer_id").agg(
-        F.greatest(est, F.lit(1)).cast("bigint").alias("approx_frequency"),
+        _approx_invoices().alias("approx_frequency"),
         F.sum("total_amount").cast("double").alias("monetary"))

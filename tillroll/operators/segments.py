@@ -70,21 +70,22 @@ def cluster_means(assigned: DataFrame, cols: Sequence[str] = Z_COLS) -> dict[int
 
 
 def stable_centres(scaled: DataFrame, centres: Sequence[Sequence[float]],
-                   cols: Sequence[str] = Z_COLS, max_rounds: int = 100) -> list[list[float]]:
-    """Lloyd steps until every centre equals the mean of its members.
+                   cols: Sequence[str] = Z_COLS) -> list[list[float]]:
+    """Lloyd steps until no customer changes cluster.
 
-    At that fixed point each customer is nearest to its own cluster's mean,
-    which is the property a segmentation promises.  An empty cluster keeps
-    its centre.
+    Each customer is then nearest to its own cluster's mean, which is the
+    property a segmentation promises.  An empty cluster keeps its centre.  Every
+    step that moves a customer lowers the total distance, so the steps end;
+    sums that differ in their last bits between runs cannot keep them going.
     """
     current = [list(map(float, c)) for c in centres]
-    for _ in range(max_rounds):
+    while True:
         means = cluster_means(assign_segments(scaled, current, cols), cols)
         updated = [means.get(i, current[i]) for i in range(len(current))]
-        if updated == current:
-            break
+        moved = nearest_centre(current, cols) != nearest_centre(updated, cols)
         current = updated
-    return current
+        if scaled.filter(moved).isEmpty():
+            return current
 
 
 def kmeans_fit(scaled: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10,
@@ -104,7 +105,7 @@ def kmeans_fit(scaled: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10
     features.count()
 
     def fit(s: int):
-        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
+        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(features)
         return model.summary.trainingCost, s, [list(map(float, c)) for c in model.clusterCenters()]
 
     try:

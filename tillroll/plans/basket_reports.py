@@ -127,9 +127,16 @@ def segment_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three products per customer from rules whose antecedent they bought."""
-    lines = clean_invoice_lines(spark, data_dir).filter(F.col("description").isNotNull())
-    bought = lines.select("customer_id", F.col("description").alias("item")).distinct()
+    """Up to three products per customer from rules whose antecedent they bought.
+
+    A customer has bought what is in the whole baskets of their invoices, also
+    the lines of others on an invoice that they share.  Customers meet baskets
+    through distinct (customer, invoice) pairs, not line by line.
+    """
+    lines = clean_invoice_lines(spark, data_dir)
+    visits = lines.select("customer_id", "invoice_no").distinct()
+    bought = (visits.join(B.build_baskets(lines), "invoice_no")
+                    .select("customer_id", F.explode("items").alias("item")).distinct())
     return B.recommend_from_rules(mined_rules(spark, data_dir), bought, 3)
 
 
@@ -283,8 +290,9 @@ WHERE s.freq_ac / a.freq::DOUBLE >= {MIN_CONFIDENCE}"""
 RULE_BASED_RECOMMENDATIONS_SQL = f"""WITH {CLEAN_LINES_CTE},
 {apriori_sql(DESCRIPTION_INCIDENCE_SQL, MIN_SUPPORT)}, {rules_sql(MIN_CONFIDENCE)},
 bought AS (
-  SELECT customer_id, list(DISTINCT description) AS items FROM clean
-  WHERE description IS NOT NULL GROUP BY customer_id),
+  SELECT v.customer_id, list(DISTINCT c.description) AS items
+  FROM (SELECT DISTINCT customer_id, invoice_no FROM clean) v JOIN clean c USING (invoice_no)
+  WHERE c.description IS NOT NULL GROUP BY v.customer_id),
 single AS (SELECT antecedent, consequent[1] AS item, confidence, lift FROM rules WHERE len(consequent) = 1),
 applied AS (
   SELECT b.customer_id, r.item, r.confidence, r.lift FROM single r JOIN bought b
