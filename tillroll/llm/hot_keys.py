@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HEAVY_SHARE = 1000
+SMALL_ROWS = 200_000
+
+
+def small_side(table: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
+    """The side of a join, marked for broadcast if it has at most ``rows`` rows.
+
+    Meant for materialized tables of a few numbers a row, which it counts.
+    """
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
 def join_back(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.hash_filter import hash_bitmap, may_contain
-from tillroll.llm.hot_keys import join_back
+from tillroll.llm.hot_keys import join_back, small_side
 from tillroll.llm.signature_trees import link_sets
 from tillroll.llm.words import NON_SPACE, mix, per_block, scan, windows
 from tillroll.session import cut_lineage
@@ -125,8 +125,9 @@ def _margin_sql(n: str) -> str:
 
 def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges from each set to the first of those it is linked to within its ``part``."""
-    rows = members.join(sets, "node")
-    volume = rows.agg(F.sum(F.length("ngrams"))).first()[0] or 0
+    members = cut_lineage(members)
+    rows = sets.join(small_side(members), "node")
+    volume = sets.select(F.length("ngrams").alias("size")).agg(F.sum("size")).first()[0] or 0
 
     def run(batches):
         held = [batch for batch in batches if batch.num_rows]
@@ -168,7 +169,7 @@ def linked_sets(docs: DataFrame, size: int, percent: int, block_sets: int = BLOC
         return [pa.array(keys[keep].view(np.int64)), pa.array(blobs, pa.binary())]
 
     sets = cut_lineage(_per_set(docs, size, "node long, ngrams binary", make)
-                       .join(members.select("node"), "node", "left_semi"))
+                       .join(small_side(members.select("node")), "node", "left_semi"))
     part = lambda *by: F.xxhash64(*by).alias("part")
     edges = _link(members.select("node", part("root", "block")), sets, percent)
     large = members.filter(F.col("sets") > block_sets).select("node", "root", "block")
