@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
 
+ROWS_PER_FILE = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node it is linked to, for each node of ``a``-``b`` edges.
@@ -18,17 +20,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     now = cut_lineage(edges.filter("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = _digest(now)
     while True:
+        parts = state[0] // ROWS_PER_FILE + 8  # no step adds edges, so few edges stay in few files
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = cut_lineage(large.distinct())
+        large = cut_lineage(large.distinct().coalesce(parts))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
-        after = cut_lineage(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        if _digest(after) == _digest(now):
-            return after.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        now = after
+        now = cut_lineage(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct().coalesce(parts))
+        before, state = state, _digest(now)
+        if state == before:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _digest(edges: DataFrame) -> tuple:
