@@ -39,6 +39,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def complete_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the completely written folders in ``path`` that begin with ``prefix``, sorted."""
+    pattern, fs = _jvm_path(spark, posixpath.join(path, f"{prefix}*", SUCCESS_MARKER))
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(pattern) or [])
+
+
 def new_version_path(base: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return posixpath.join(base, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")

@@ -66,6 +66,18 @@ def product_invoice_aggs() -> list[Column]:
     return [F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")]
 
 
+def product_invoice_merge() -> list[Column]:
+    return [F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines")]
+
+
+def basket_pair_aggs() -> list[Column]:
+    return [F.count(F.lit(1)).alias("lines")]
+
+
+def basket_pair_merge() -> list[Column]:
+    return [F.sum("lines").alias("lines")]
+
+
 def product_features_from_partials(partials: DataFrame) -> DataFrame:
     """Product features from per-(product, invoice) partials."""
     return partials.groupBy("stock_code").agg(

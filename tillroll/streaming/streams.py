@@ -6,15 +6,14 @@ files not yet committed in its checkpoint.
 
 * ``start_clean_lines_stream`` appends clean lines to a Parquet table.  The
   file sink's own log makes the output exactly-once across restarts.
-* ``start_keyed_stream`` keeps per-key aggregates (for example per
-  (customer, invoice)) in Spark's state store and emits, in update mode, the
-  current value of every key a micro-batch touched.  ``foreachBatch`` writes
-  those rows to an update log under the batch id; a replayed batch finds its
-  id already committed and writes nothing.  Readers take, per key, the row of
-  the highest batch id.
-
-No watermark is set: a late line (old invoice time, late load time) updates
-its key like any other, so nothing is dropped for lateness.
+* ``start_keyed_stream`` aggregates each micro-batch by key (for example per
+  (customer, invoice)) and writes the partial figures under the batch id; a
+  replayed batch finds its id already committed and writes nothing.  Readers add
+  the figures of all batches up, so the stream itself keeps no state.  From time
+  to time the log is merged into one folder, which keeps reads short.
+
+A late line (old invoice time, late load time) adds to its key like any other, so
+nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 from tillroll.streaming import partials as PT
 
 BATCH_PREFIX = "batch-"
+MERGED_PREFIX = "merged-"
 
 
 def read_export_stream(spark: SparkSession, landing_dir: str,
@@ -59,53 +59,54 @@ def start_clean_lines_stream(spark: SparkSession, landing_dir: str, table_dir: s
     return _trigger(writer, available_now, interval).start()
 
 
-# ------------------------------------------------------------------ keyed update log
-def _batch_dirs(spark: SparkSession, log_dir: str) -> dict[int, str]:
-    """Committed output folder of each batch id (one per id)."""
-    found: dict[int, str] = {}
-    for name in sorted(stage.list_dirs(spark, log_dir)):
-        if not name.startswith(BATCH_PREFIX):
-            continue
-        batch_id = int(name[len(BATCH_PREFIX):].split("-")[0])
-        path = posixpath.join(log_dir, name)
-        if batch_id not in found and stage.path_exists(spark, posixpath.join(path, stage.SUCCESS_MARKER)):
-            found[batch_id] = path
-    return found
-
-
-def write_update_batch(batch: DataFrame, batch_id: int, log_dir: str) -> None:
-    """Write one micro-batch of updated keys, once per batch id."""
-    spark = batch.sparkSession
-    if batch_id in _batch_dirs(spark, log_dir):
-        return
-    path = posixpath.join(log_dir, f"{BATCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
-
-
-def read_update_log(spark: SparkSession, log_dir: str, keys: list[str],
-                    schema: T.StructType) -> DataFrame:
-    """Current value of every key: its row from the highest batch id."""
-    dirs = _batch_dirs(spark, log_dir)
-    if not dirs:
+# ------------------------------------------------------------------ log of partial figures
+def write_batch(partials: DataFrame, batch_id: int, log_dir: str) -> None:
+    """Write one micro-batch's partial figures, once per batch id."""
+    name = f"{BATCH_PREFIX}{batch_id:012d}"
+    if not stage.complete_dirs(partials.sparkSession, log_dir, name):
+        partials.write.mode("errorifexists").parquet(posixpath.join(log_dir, f"{name}-{uuid.uuid4().hex[:8]}"))
+
+
+def _log_folders(spark: SparkSession, log_dir: str) -> list[str]:
+    """The newest merged folder and one folder for each batch after it."""
+    merged = stage.complete_dirs(spark, log_dir, MERGED_PREFIX)[-1:]
+    after = merged[0][len(MERGED_PREFIX):][:12] if merged else ""
+    batches = {name[len(BATCH_PREFIX):][:12]: name for name in stage.complete_dirs(spark, log_dir, BATCH_PREFIX)}
+    names = merged + [name for batch_id, name in sorted(batches.items()) if batch_id > after]
+    return [posixpath.join(log_dir, name) for name in names]
+
+
+def read_log(spark: SparkSession, log_dir: str, keys: list[str], merge: list[Column],
+             schema: T.StructType) -> DataFrame:
+    """The figures of every key over all batches."""
+    folders = _log_folders(spark, log_dir)
+    if not folders:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(*dirs.values())
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col("v").getField(c).alias(c) for c in values])
+    return spark.read.schema(schema).parquet(*folders).groupBy(*keys).agg(*merge)
+
+
+def merge_log(spark: SparkSession, log_dir: str, batch_id: int, keys: list[str], merge: list[Column],
+              schema: T.StructType) -> None:
+    """Put the figures of all batches up to ``batch_id`` into one folder, which readers then prefer."""
+    path = posixpath.join(log_dir, f"{MERGED_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    read_log(spark, log_dir, keys, merge, schema).write.mode("errorifexists").parquet(path)
 
 
 def start_keyed_stream(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                       keys: list[str], aggs: list[Column], prepare=None,
-                       available_now: bool = True, interval: str = "1 minute",
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stateful per-key aggregation of clean arriving lines into an update log."""
+                       keys: list[str], aggs: list[Column], merge: list[Column], schema: T.StructType,
+                       prepare=None, available_now: bool = True, interval: str = "1 minute",
+                       max_files_per_trigger: int | None = None, merge_every: int = 100) -> StreamingQuery:
+    """Aggregate each micro-batch of clean arriving lines by key into a log of partial figures."""
     lines = clean_lines(read_export_stream(spark, landing_dir, max_files_per_trigger))
     if prepare is not None:
         lines = prepare(lines)
-    updates = lines.groupBy(*keys).agg(*aggs)
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: write_update_batch(df, batch_id, log_dir)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*keys).agg(*aggs), batch_id, log_dir)
+        if (batch_id + 1) % merge_every == 0:
+            merge_log(batch.sparkSession, log_dir, batch_id, keys, merge, schema)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -129,14 +130,15 @@ def start_customer_stream(spark: SparkSession, landing_dir: str, out_dir: str, *
     """Maintain per-(customer, invoice) partials of arriving lines."""
     return start_keyed_stream(spark, landing_dir, posixpath.join(out_dir, "log"),
                               posixpath.join(out_dir, "checkpoint"), PT.CUSTOMER_KEYS,
-                              PT.customer_invoice_aggs(), **kw)
+                              PT.customer_invoice_aggs(), PT.customer_invoice_merge(),
+                              CUSTOMER_PARTIALS_SCHEMA, **kw)
 
 
 def start_product_stream(spark: SparkSession, landing_dir: str, out_dir: str, **kw) -> StreamingQuery:
     """Maintain per-(product, invoice) quantity and line counts."""
     return start_keyed_stream(spark, landing_dir, posixpath.join(out_dir, "log"),
                               posixpath.join(out_dir, "checkpoint"), PT.PRODUCT_KEYS,
-                              PT.product_invoice_aggs(),
+                              PT.product_invoice_aggs(), PT.product_invoice_merge(), PRODUCT_PARTIALS_SCHEMA,
                               prepare=lambda df: df.filter(F.col("stock_code").isNotNull()), **kw)
 
 
@@ -147,26 +149,28 @@ def start_basket_stream(spark: SparkSession, landing_dir: str, out_dir: str, **k
                   .select("invoice_no", F.col("description").alias("item")))
     return start_keyed_stream(spark, landing_dir, posixpath.join(out_dir, "log"),
                               posixpath.join(out_dir, "checkpoint"), PT.BASKET_KEYS,
-                              [F.count(F.lit(1)).alias("lines")], prepare=prepare, **kw)
+                              PT.basket_pair_aggs(), PT.basket_pair_merge(), BASKET_PAIRS_SCHEMA,
+                              prepare=prepare, **kw)
 
 
 def customer_rfm_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Recency, frequency and monetary from the maintained customer partials."""
-    parts = read_update_log(spark, posixpath.join(out_dir, "log"), PT.CUSTOMER_KEYS,
-                            CUSTOMER_PARTIALS_SCHEMA)
+    parts = read_log(spark, posixpath.join(out_dir, "log"), PT.CUSTOMER_KEYS,
+                     PT.customer_invoice_merge(), CUSTOMER_PARTIALS_SCHEMA)
     return PT.features_from_partials(parts).select("customer_id", "recency", "frequency", "monetary")
 
 
 def product_features_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Product features from the maintained product partials."""
-    parts = read_update_log(spark, posixpath.join(out_dir, "log"), PT.PRODUCT_KEYS,
-                            PRODUCT_PARTIALS_SCHEMA)
+    parts = read_log(spark, posixpath.join(out_dir, "log"), PT.PRODUCT_KEYS,
+                     PT.product_invoice_merge(), PRODUCT_PARTIALS_SCHEMA)
     return PT.product_features_from_partials(parts)
 
 
 def baskets_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Baskets from the maintained (invoice, item) pairs."""
-    pairs = read_update_log(spark, posixpath.join(out_dir, "log"), PT.BASKET_KEYS, BASKET_PAIRS_SCHEMA)
+    pairs = read_log(spark, posixpath.join(out_dir, "log"), PT.BASKET_KEYS,
+                     PT.basket_pair_merge(), BASKET_PAIRS_SCHEMA)
     return PT.baskets_from_pairs(pairs)
 
 
