@@ -37,6 +37,28 @@ def basket_incidence(lines: DataFrame, item: str = "description") -> DataFrame:
                  .distinct())
 
 
+def similar_items(incidence: DataFrame, top: int = 10) -> DataFrame:
+    """For every item, the ``top`` others that most often share its baskets.
+
+    Similarity is the share of baskets with either item that hold both.  Pairs are
+    counted where they share a basket, each once and before the shuffle, so the
+    counts stay below the square of the assortment however many baskets there are.
+    Columns: item, rank, similar, similarity; ties go to the smaller item.
+    """
+    incidence = cut_lineage(incidence)
+    other = incidence.withColumnRenamed("item", "similar")
+    both = (incidence.join(other, "invoice_no").filter(F.col("item") < F.col("similar"))
+            .groupBy("item", "similar").agg(F.count(F.lit(1)).alias("n_both")))
+    sizes = incidence.groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
+    pairs = (both.join(sizes, "item")
+             .join(sizes.select(F.col("item").alias("similar"), F.col("n_item").alias("n_similar")), "similar")
+             .withColumn("similarity", F.col("n_both") / (F.col("n_item") + F.col("n_similar") - F.col("n_both"))))
+    sides = F.array(F.struct("item", "similar"), F.struct(F.col("similar").alias("item"), F.col("item").alias("similar")))
+    best = Window.partitionBy("item").orderBy(F.desc("similarity"), "similar")
+    return (pairs.select(F.inline(sides), "similarity").withColumn("rank", F.row_number().over(best))
+            .filter(F.col("rank") <= top).select("item", "rank", "similar", "similarity"))
+
+
 def min_count(min_support: float, n_baskets: int) -> int:
     """Least basket count c with c / N >= min_support, computed exactly.
 

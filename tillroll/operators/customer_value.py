@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import cut_lineage
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -42,6 +44,26 @@ def net_customer_value(lines: DataFrame, clean: DataFrame, cancellations: DataFr
         (F.col("sales") - cancelled).cast("decimal(38,4)").alias("net_value"))
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Share of each month's new customers that buy again in each later month.
+
+    Months count on from the cohort's own to the latest of the data, quiet ones too.
+    """
+    month = F.year("invoice_ts") * 12 + F.month("invoice_ts") - 1
+    active = clean.select("customer_id", month.alias("month")).distinct()
+    joined = F.min("month").over(Window.partitionBy("customer_id"))
+    counts = cut_lineage(active.withColumn("cohort", joined).groupBy("cohort", "month")
+                         .agg(F.count(F.lit(1)).alias("n_active")))
+    latest = counts.agg(F.max("month")).scalar()
+    cohorts = counts.filter("cohort = month").select(
+        "cohort", F.col("n_active").alias("n_customers"), F.explode(F.sequence("cohort", latest)).alias("month"))
+    n_active = F.coalesce("n_active", F.lit(0))
+    return cohorts.join(counts, ["cohort", "month"], "left").select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("months_since"), "n_customers", n_active.alias("n_active"),
+        (n_active / F.col("n_customers")).alias("retention"))
+
+
 def repeat_interval_profile(clean: DataFrame) -> DataFrame:
     """Invoices of each customer and the median days between one and the next."""
     invoices = clean.groupBy("customer_id", "invoice_no").agg(F.min("invoice_ts").alias("at"))

@@ -13,10 +13,13 @@ which is skew-safe for the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import hour_between, safe_ratio, whole_days
+from tillroll.session import cut_lineage
 
 MORNING = (6, 12)
 NIGHT = (18, 24)
@@ -49,7 +52,7 @@ def _customer_aggs(morning=MORNING, night=NIGHT) -> list[Column]:
         F.sum("total_amount").alias("monetary_dec"),
         F.count_if(hour_between("invoice_ts", *morning)).alias("morning_lines"),
         F.count_if(hour_between("invoice_ts", *night)).alias("night_lines"),
-        F.count(F.lit(1)).alias("total_lines"),
+        F.count("invoice_ts").alias("total_lines"),
     ]
 
 
@@ -101,14 +104,15 @@ def daypart_ratios(counts: DataFrame) -> DataFrame:
 FEATURE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "morning_ratio", "night_ratio"]
 
 
-def features_from_aggregates(per_customer: DataFrame,
-                             reference_last_ts: Column | None = None) -> DataFrame:
-    """Customer feature rows from :func:`customer_aggregates` output."""
+def features_from_aggregates(per_customer: DataFrame, reference_last_ts: Column | None = None,
+                             keep: Sequence[str] = ()) -> DataFrame:
+    """Customer feature rows from :func:`customer_aggregates` output, with the
+    columns named in ``keep`` behind them."""
     with_recency = _with_recency(per_customer, reference_last_ts)
     return daypart_ratios(with_recency).select(
         "customer_id", "recency", "frequency",
         F.col("monetary_dec").cast("double").alias("monetary"),
-        "morning_ratio", "night_ratio")
+        "morning_ratio", "night_ratio", *keep)
 
 
 def customer_features(lines: DataFrame, morning=MORNING, night=NIGHT) -> DataFrame:
@@ -135,10 +139,19 @@ def product_features(lines: DataFrame) -> DataFrame:
                       F.avg("quantity").cast("double").alias("avg_order_quantity")))
 
 
-def history_lines(lines: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Clean lines strictly before the cutoff (latest time minus the horizon)."""
+def history_aggregates(lines: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """:func:`customer_aggregates` of the lines before the cutoff (latest time minus
+    the horizon), with ``label``: 1 if the customer has a line at or after it.
+
+    Customers without an earlier line have no row.  Lines from the cutoff on reach
+    the aggregation with empty figures, so one pass serves features and label.
+    """
     cutoff = last_ts_scalar(lines) - F.make_dt_interval(F.lit(horizon_days))
-    return lines.filter(F.col("invoice_ts") < cutoff)
+    known = F.col("invoice_ts") < cutoff
+    masked = lines.select("customer_id", (~known).cast("int").alias("later"),
+                          *[F.when(known, F.col(c)).alias(c) for c in ("invoice_ts", "invoice_no", "total_amount")])
+    per_customer = masked.groupBy("customer_id").agg(*_customer_aggs(), F.max("later").alias("label"))
+    return per_customer.filter(F.col("last_purchase_ts").isNotNull())
 
 
 def forward_customer_features(lines: DataFrame, horizon_days: int = 30) -> DataFrame:
@@ -147,7 +160,48 @@ def forward_customer_features(lines: DataFrame, horizon_days: int = 30) -> DataF
     Recency counts to the latest history time plus one day, so nothing at or
     after the cutoff can leak into a feature.
     """
-    return customer_features(history_lines(lines, horizon_days))
+    return features_from_aggregates(cut_lineage(history_aggregates(lines, horizon_days)))
+
+
+def monthly_history(lines: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Each customer's features at every month start, and whether they bought
+    within the horizon after it.
+
+    A month start counts if the horizon after it lies within the data.  Lines shrink
+    to one row per customer and month; running totals over those rows give the
+    features, and the next row gives the next purchase.  A row then stands for all
+    month starts up to that purchase, since nothing changes in between.
+    """
+    month = F.trunc(F.col("invoice_ts").cast("date"), "month").alias("month")
+    in_invoice = lines.groupBy("customer_id", "invoice_no", month).agg(
+        F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"),
+        F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(hour_between("invoice_ts", *MORNING)).alias("morning"),
+        F.count_if(hour_between("invoice_ts", *NIGHT)).alias("night"))
+    begun = F.min("month").over(Window.partitionBy("customer_id", "invoice_no"))
+    sums = ["amount", "lines", "morning", "night", "invoices"]
+    in_month = cut_lineage(
+        in_invoice.withColumn("invoices", (F.col("month") == begun).cast("long"))
+        .groupBy("customer_id", "month")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+             *[F.sum(c).alias(c) for c in sums]))
+
+    horizon = F.make_dt_interval(F.lit(horizon_days))
+    final = F.trunc((last_ts_scalar(in_month, "last_ts") - horizon).cast("date"), "month")
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = in_month.select("customer_id", "month", "last_ts", F.lead("first_ts").over(by_month).alias("next_ts"),
+                            *[F.sum(c).over(so_far).alias(c) for c in sums])
+    start = F.add_months("month", 1)
+    # least() passes over nulls: without a next purchase the row holds to the end
+    end = F.least(F.trunc(F.col("next_ts").cast("date"), "month"), final)
+    starts = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
+    at = F.col("snapshot_date").cast("timestamp_ntz")
+    return known.withColumn("snapshot_date", F.explode(starts)).select(
+        "snapshot_date", "customer_id", whole_days("last_ts", at).alias("recency"),
+        F.col("invoices").alias("frequency"), F.col("amount").cast("double").alias("monetary"),
+        safe_ratio("morning", "lines").alias("morning_ratio"), safe_ratio("night", "lines").alias("night_ratio"),
+        F.coalesce(F.col("next_ts") < at + horizon, F.lit(False)).cast("int").alias("label"))
 
 
 SKETCH_BITS = 14

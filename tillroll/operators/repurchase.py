@@ -40,13 +40,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import round_even
 from tillroll.operators.features import last_ts_scalar
-from tillroll.operators.segments import CHURN_RISK, HIGH_VALUE
+from tillroll.operators.segments import CHURN_RISK, HIGH_VALUE, one_hot_segments
 from tillroll.session import cut_lineage
 
 MODEL_INPUTS = ("recency", "frequency", "monetary", "morning_ratio", "night_ratio",
                 f"segment_{HIGH_VALUE}", f"segment_{CHURN_RISK}")
 CANDIDATES = ("decision_tree", "random_forest", "logistic_regression")
 
+# A forest of 100 unpruned trees has up to 2 nodes a row and tree, all held by the
+# driver and by every task that scores: about 1 GB for this many rows at worst.
+FIT_ROWS = 50_000
+HASH_PLACES = 1_000_000_000
+
 
 # ------------------------------------------------------------------ labels
 def _cutoff(lines: DataFrame, horizon_days: int) -> Column:
@@ -60,6 +65,12 @@ def repurchase_label(lines: DataFrame, horizon_days: int = 30) -> DataFrame:
                        (F.col("last_ts") >= _cutoff(lines, horizon_days)).cast("int").alias("label"))
 
 
+def label_last_purchase(customers: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Add the label of :func:`repurchase_label` to customers that carry ``last_purchase_ts``."""
+    cutoff = last_ts_scalar(customers, "last_purchase_ts") - F.make_dt_interval(F.lit(horizon_days))
+    return customers.withColumn("label", (F.col("last_purchase_ts") >= cutoff).cast("int"))
+
+
 def forward_repurchase_label(lines: DataFrame, horizon_days: int = 30) -> DataFrame:
     """For customers with a line before the cutoff: 1 if they have any line
     at or after it.  Customers first seen after the cutoff have no row."""
@@ -70,12 +81,11 @@ def forward_repurchase_label(lines: DataFrame, horizon_days: int = 30) -> DataFr
                .select("customer_id", (F.col("last_ts") >= cutoff).cast("int").alias("label")))
 
 
-def model_table(named_onehot: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per customer present on both sides: features, cluster,
-    segment indicators and label (a 1:1 join on customer_id)."""
-    cols = ["customer_id", "recency", "frequency", "monetary", "morning_ratio", "night_ratio",
-            "cluster", f"segment_{HIGH_VALUE}", f"segment_{CHURN_RISK}"]
-    return named_onehot.select(*cols).join(labels, "customer_id")
+def model_table(named: DataFrame) -> DataFrame:
+    """Model input rows of labelled customers: features, cluster, segment indicators, label."""
+    return one_hot_segments(named).select(
+        "customer_id", "recency", "frequency", "monetary", "morning_ratio", "night_ratio",
+        "cluster", f"segment_{HIGH_VALUE}", f"segment_{CHURN_RISK}", "label")
 
 
 # ------------------------------------------------------------------ splits
@@ -224,6 +234,18 @@ def estimator(name: str, n_train: int, seed: int = 42):
     raise ValueError(f"unknown candidate {name!r}")
 
 
+def fitting_rows(train: DataFrame, n_train: int, max_rows: int = FIT_ROWS, seed: int = 42,
+                 key: str = "customer_id") -> DataFrame:
+    """The rows a classifier learns from: those of ``train`` whose seeded hash lies in
+    a share of ``max_rows / n_train``, which is all of them up to ``max_rows``.
+
+    The hash knows nothing of the label, so each class keeps its part.
+    """
+    share = min(1.0, max_rows / max(1, n_train))
+    place = F.pmod(F.xxhash64(F.lit(seed), F.lit("fit"), F.col(key)), F.lit(HASH_PLACES))
+    return train.filter(place < math.ceil(share * HASH_PLACES))
+
+
 def with_feature_vector(table: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(
         table.withColumns({c: F.col(c).cast("double") for c in inputs}))
@@ -243,9 +265,11 @@ def _fold_f1(model: Model, held: DataFrame, label: str) -> float:
 
 
 def cross_validate(train: DataFrame, candidates: Sequence[str] = CANDIDATES, folds: int = 5,
-                   seed: int = 42, label: str = "label", parallel_fits: int = 8) -> list[tuple[str, float, list[float]]]:
+                   seed: int = 42, label: str = "label", parallel_fits: int = 8,
+                   max_fit_rows: int = FIT_ROWS) -> list[tuple[str, float, list[float]]]:
     """Mean F1 of class 1 over the folds for each candidate: fit on the other
-    folds, score the held-out fold.  Returns (name, mean_f1, per-fold F1)."""
+    folds (at most about ``max_fit_rows`` rows of them), score every row of the
+    held-out fold.  Returns (name, mean_f1, per-fold F1)."""
     data = train.withColumn("label", F.col(label).cast("double"))
     # one small job gives every fit its row count (a row per fold)
     fold_sizes = {r[0]: r[1] for r in data.groupBy("fold").count().collect()}
@@ -253,9 +277,9 @@ def cross_validate(train: DataFrame, candidates: Sequence[str] = CANDIDATES, fol
 
     def run(task):
         name, f = task
-        fit_rows = data.filter(F.col("fold") != f)
         n_fit = total - fold_sizes.get(f, 0)
-        model = estimator(name, n_fit, seed).fit(fit_rows)
+        fit_rows = fitting_rows(data.filter(F.col("fold") != f), n_fit, max_fit_rows, seed)
+        model = estimator(name, min(n_fit, max_fit_rows), seed).fit(fit_rows)
         return name, f, _fold_f1(model, data.filter(F.col("fold") == f), "label")
 
     tasks = [(c, f) for c in candidates for f in range(folds)]
@@ -283,16 +307,28 @@ class RepurchaseFit:
     model: Model
     predictions: DataFrame
     importance: DataFrame
+    split: DataFrame
+
+
+def fit_model(name: str, train: DataFrame, seed: int = 42, max_fit_rows: int = FIT_ROWS) -> Model:
+    """The named classifier, fitted on at most about ``max_fit_rows`` of the training rows."""
+    train = train.withColumn("label", F.col("label").cast("double"))
+    n = train.count()
+    return estimator(name, min(n, max_fit_rows), seed).fit(fitting_rows(train, n, max_fit_rows, seed))
+
+
+def best_candidate(cv: list[tuple[str, float, list[float]]]) -> str:
+    """The candidate with the highest mean F1; ties go to the earlier one."""
+    return max(cv, key=lambda scores: scores[1])[0]
 
 
 def fit_and_score(table: DataFrame, seed: int = 42, test_size: float = 0.2, folds: int = 5,
                   candidates: Sequence[str] = CANDIDATES, inputs: Sequence[str] = MODEL_INPUTS,
-                  parallel_fits: int = 8) -> RepurchaseFit:
-    """Split, cross-validate the candidates, refit the winner on all training
-    rows and score the held-out rows.
+                  parallel_fits: int = 8, max_fit_rows: int = FIT_ROWS) -> RepurchaseFit:
+    """Split, cross-validate the candidates, refit the winner on the training
+    rows and score every held-out row.
 
-    ``table`` should already be materialized (its lineage cut), since every
-    fit reads it.
+    The table is materialized first, since every fit reads it.
     """
     spark = table.sparkSession
     split = stratified_split(table, "label", test_size, seed, folds=folds)
@@ -301,13 +337,11 @@ def fit_and_score(table: DataFrame, seed: int = 42, test_size: float = 0.2, fold
     prepared = cut_lineage(prepared)
     train = prepared.filter(F.col("split") == "train")
     test = prepared.filter(F.col("split") == "test")
-    cv = cross_validate(train, candidates, folds, seed, "label", parallel_fits)
-    best_i = max(range(len(cv)), key=lambda i: (cv[i][1], -i))
-    best = cv[best_i][0]
-    fit_rows = train.withColumn("label", F.col("label").cast("double"))
-    model = estimator(best, fit_rows.count(), seed).fit(fit_rows)
+    cv = cross_validate(train, candidates, folds, seed, "label", parallel_fits, max_fit_rows)
+    best = best_candidate(cv)
+    model = fit_model(best, train, seed, max_fit_rows)
     predictions = score(model, test.withColumn("label", F.col("label").cast("double")))
-    return RepurchaseFit(cv, best, model, predictions, feature_importance(spark, model, best, inputs))
+    return RepurchaseFit(cv, best, model, predictions, feature_importance(spark, model, best, inputs), prepared)
 
 
 def feature_importance(spark: SparkSession, model: Model, name: str,

@@ -96,11 +96,29 @@ def category_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
                  .join(catalog.select("stock_code", "category"), "stock_code"))
 
 
-def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent combinations of merchandise categories (support >= 25%)."""
+def mined_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """(itemsets, N) for baskets of merchandise categories."""
     tagged = category_lines(clean_invoice_lines(spark, data_dir), read_stock_catalog(spark, data_dir))
     baskets = B.build_baskets(tagged, item="category").persist(StorageLevel.MEMORY_AND_DISK)
-    return B.frequent_itemsets(baskets, CATEGORY_MIN_SUPPORT, n_baskets=baskets.count())
+    n = baskets.count()
+    return B.frequent_itemsets(baskets, CATEGORY_MIN_SUPPORT, n_baskets=n), n
+
+
+def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent combinations of merchandise categories (support >= 25%)."""
+    return mined_categories(spark, data_dir)[0]
+
+
+def rule_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between merchandise categories with their lift (confidence >= 10%)."""
+    return B.association_rules(*mined_categories(spark, data_dir), MIN_CONFIDENCE)
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products that most often share each product's invoices."""
+    incidence = B.basket_incidence(clean_invoice_lines(spark, data_dir), "stock_code")
+    return B.similar_items(incidence, 10).select(
+        F.col("item").alias("stock_code"), "rank", F.col("similar").alias("similar_code"), "similarity")
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,12 +252,31 @@ STOCK_CODE_ITEMSETS_SQL = f"""WITH {CLEAN_LINES_CTE},
 {apriori_sql("SELECT DISTINCT invoice_no, stock_code AS item FROM clean WHERE description IS NOT NULL", MIN_SUPPORT)}
 SELECT items, freq, support FROM itemsets"""
 
+CATEGORY_CTE = apriori_sql("SELECT DISTINCT c.invoice_no, s.category AS item FROM clean c "
+                           "JOIN stock_catalog s ON s.stock_code = c.stock_code WHERE c.description IS NOT NULL",
+                           CATEGORY_MIN_SUPPORT, max_size=8)
+
 CATEGORY_ITEMSETS_SQL = f"""WITH {CLEAN_LINES_CTE},
-{apriori_sql("SELECT DISTINCT c.invoice_no, s.category AS item FROM clean c "
-             "JOIN stock_catalog s ON s.stock_code = c.stock_code WHERE c.description IS NOT NULL",
-             CATEGORY_MIN_SUPPORT, max_size=8)}
+{CATEGORY_CTE}
 SELECT items, freq, support FROM itemsets"""
 
+RULE_LIFT_BY_CATEGORY_SQL = f"""WITH {CLEAN_LINES_CTE},
+{CATEGORY_CTE}, {rules_sql(MIN_CONFIDENCE)}
+SELECT antecedent, consequent, support, confidence, lift FROM rules"""
+
+SIMILAR_PRODUCTS_SQL = f"""WITH {CLEAN_LINES_CTE},
+held AS (SELECT DISTINCT invoice_no, stock_code AS code FROM clean),
+n AS (SELECT code, count(*) AS n FROM held GROUP BY code),
+pairs AS (
+  SELECT a.code, b.code AS other, count(*) AS n_both
+  FROM held a JOIN held b ON a.invoice_no = b.invoice_no AND a.code <> b.code GROUP BY ALL),
+scored AS (
+  SELECT p.code, p.other, p.n_both / (a.n + b.n - p.n_both) AS similarity
+  FROM pairs p JOIN n a ON a.code = p.code JOIN n b ON b.code = p.other)
+SELECT code AS stock_code, row_number() OVER (PARTITION BY code ORDER BY similarity DESC, other) AS rank,
+       other AS similar_code, similarity
+FROM scored QUALIFY rank <= 10"""
+
 
 def grouped_apriori_sql(incidence_sql: str, min_support: float,
                         max_size: int = SQL_MAX_ITEMSET_SIZE) -> str:

@@ -25,6 +25,11 @@ def repeat_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.repeat_interval_profile(clean_invoice_lines(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers active in each later month."""
+    return V.cohort_retention(clean_invoice_lines(spark, data_dir))
+
+
 DROP_RESENT_LINES_SQL = """WITH per_export AS (
   SELECT *, count(*) AS n FROM invoice_lines GROUP BY ALL),
 kept AS (
@@ -48,3 +53,16 @@ gaps AS (
   SELECT customer_id, (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY customer_id ORDER BY t))) / 86400000000.0 AS d
   FROM invoices)
 SELECT customer_id, count(*) AS n_invoices, median(d) AS median_days FROM gaps GROUP BY customer_id"""
+
+COHORT_RETENTION_SQL = f"""WITH {CLEAN_LINES_CTE},
+active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS m FROM clean),
+firsts AS (SELECT customer_id, min(m) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY cohort),
+grid AS (
+  SELECT cohort, n, r.i FROM sizes, range(0, 1200) r(i)
+  WHERE r.i <= date_diff('month', cohort, (SELECT max(m) FROM active)))
+SELECT g.cohort AS cohort_month, CAST(g.i AS INTEGER) AS months_since, g.n AS n_customers, count(a.m) AS n_active,
+       count(a.m) / g.n AS retention
+FROM grid g LEFT JOIN (SELECT f.cohort, a.m FROM active a JOIN firsts f USING (customer_id)) a
+  ON a.cohort = g.cohort AND date_diff('month', g.cohort, a.m) = g.i
+GROUP BY g.cohort, g.i, g.n"""

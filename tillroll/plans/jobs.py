@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import logging
 import os
 import posixpath
+import sys
 import uuid
 
 from pyspark import StorageLevel
@@ -28,12 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import baskets as B, cleaning, features, repurchase as P, segments as S
+from tillroll.plans.segment_reports import history_customers, named_customers
 from tillroll.session import checkpoint_root, cut_lineage
 from tillroll.sources import csv_io, stage
 from tillroll.sources.tables import read_campaign_rules, read_invoice_lines
 
-log = logging.getLogger("tillroll.jobs")
-
 CLEAN_LINES_SCHEMA = T.StructType([
     T.StructField("invoice_no", T.StringType()),
     T.StructField("stock_code", T.StringType()),
@@ -47,6 +46,8 @@ CLEAN_LINES_SCHEMA = T.StructType([
     T.StructField("total_amount", T.DecimalType(38, 4)),
 ])
 
+FIGURES_SCHEMA = "report string, item string, value double"
+
 CLEAN_LINES = "clean_lines"
 CUSTOMER_FEATURES = "customer_features"
 PRODUCT_FEATURES = "product_features"
@@ -57,6 +58,12 @@ SEGMENT_SUMMARY = "segment_summary"
 CUSTOMER_SEGMENTS = "customer_segments"
 SEGMENT_STRATEGIES = "segment_strategies"
 PREDICTIONS = "model_predictions"
+PREVIEW = "clean_lines_preview"
+ROW_COUNTS = "row_counts"
+MODEL_FIGURES = "model_figures"
+STAGE_REPORTS = "stage_reports"
+SCORED_CUSTOMERS = "scored_customers"
+REPURCHASE_HISTORY = "repurchase_history"
 
 
 def _table(stage_dir: str, name: str) -> str:
@@ -73,10 +80,16 @@ def _clean_version(spark: SparkSession, stage_dir: str) -> str | None:
     return stage.latest_complete_version(spark, _table(stage_dir, CLEAN_LINES))
 
 
-def _log_rows(title: str, df: DataFrame) -> list:
-    rows = df.collect()
-    log.info("%s:\n%s", title, "\n".join(str(tuple(r)) for r in rows))
-    return rows
+def _show(title: str, df: DataFrame) -> None:
+    """Print a report of a few rows for whoever runs the job."""
+    lines = [" | ".join(map(str, r)) for r in df.collect()]
+    print(f"{title} ({', '.join(df.columns)})", *lines, sep="\n  ", file=sys.stderr)
+
+
+def _figures(report: str, df: DataFrame, item: str, value: str) -> DataFrame:
+    """A report as rows of (report, item, value)."""
+    return df.selectExpr(f"'{report}' AS report", f"CAST({item} AS string) AS item",
+                         f"CAST({value} AS double) AS value")
 
 
 # ------------------------------------------------------------------ stage 1
@@ -87,17 +100,19 @@ def build_clean_lines(raw: DataFrame) -> DataFrame:
 def customer_feature_job(spark: SparkSession, raw: DataFrame, stage_dir: str) -> DataFrame:
     """Clean the raw lines, save them, and save customer and product features.
 
-    Reports the row counts of the three outputs and a three-line preview of
-    the clean lines; returns the saved customer features.
+    Saves and shows the row counts of the three outputs and a three-line preview
+    of the clean lines; returns the saved customer features.
     """
     clean = _save_parquet(build_clean_lines(raw), stage_dir, CLEAN_LINES)
     source = _clean_version(spark, stage_dir)
     customers = _save_parquet(features.customer_features(clean), stage_dir, CUSTOMER_FEATURES, source)
     products = _save_parquet(features.product_features(clean), stage_dir, PRODUCT_FEATURES, source)
-    log.info("clean lines: %d, customer features: %d, product features: %d",
-             clean.count(), customers.count(), products.count())
+    counts = [("row_count", name, float(table.count())) for name, table in
+              ((CLEAN_LINES, clean), (CUSTOMER_FEATURES, customers), (PRODUCT_FEATURES, products))]
+    _show("row counts", _save_parquet(spark.createDataFrame(counts, FIGURES_SCHEMA), stage_dir, ROW_COUNTS, source))
     preview_cols = ["invoice_no", "customer_id", "quantity", "total_amount"]
-    _log_rows("first clean lines", clean.select(*preview_cols).orderBy(*preview_cols).limit(3))
+    preview = clean.select(*preview_cols).orderBy(*preview_cols).limit(3)
+    _show("first clean lines", _save_parquet(preview, stage_dir, PREVIEW, source))
     return customers
 
 
@@ -134,17 +149,16 @@ def rules_and_segments_job(spark: SparkSession, stage_dir: str, raw: DataFrame |
     stage.save_version(itemsets, _table(stage_dir, FREQUENT_ITEMSETS), writer=csv_io.write_stage_csv)
     rules = B.association_rules(itemsets, n, min_confidence)
     report = _save_parquet(B.rule_report(rules, 5), stage_dir, RULE_REPORT)
-    _log_rows("top rules", report.orderBy("rule_no"))
+    _show("top rules", report.orderBy("rule_no"))
     top = _save_parquet(B.top_itemsets(itemsets, 10), stage_dir, TOP_ITEMSETS)
-    _log_rows("top itemsets", top.orderBy(F.desc("support")))
+    _show("top itemsets", top.orderBy(F.desc("support")))
 
     scaled = cut_lineage(S.standardize(customers))
-    centres, cost = S.kmeans_fit(scaled, k=k, seed=seed, restarts=restarts)
-    log.info("k-means cost %.6f, centres %s", cost, centres)
+    centres, _ = S.kmeans_fit(scaled, k=k, seed=seed, restarts=restarts)
     assigned = S.assign_segments(scaled, centres)
     named = S.attach_segment_names(assigned, S.name_segments(assigned))
     summary = _save_parquet(S.segment_summary(named), stage_dir, SEGMENT_SUMMARY)
-    _log_rows("segments", summary.orderBy("cluster"))
+    _show("segments", summary.orderBy("cluster"))
     segments = named.select(*features.FEATURE_COLUMNS, "cluster", "segment")
     itemsets.unpersist()
     baskets.unpersist()
@@ -158,30 +172,31 @@ def repurchase_campaign_job(spark: SparkSession, stage_dir: str, campaign_rules:
     score held-out customers and choose a campaign per segment.
 
     Stops with an error naming any input table that is missing or was made from
-    older clean lines than those in use.  Writes the campaign
-    strategies (UTF-8 CSV with a byte-order mark) and the predictions; returns
-    the saved predictions.
+    older clean lines than those in use.  Writes the campaign strategies (UTF-8
+    CSV with a byte-order mark), the predictions, and the figures of the split and
+    the models; returns the saved predictions.
     """
     source = _clean_version(spark, stage_dir)
     paths = stage.require_tables(spark, stage_dir, [CUSTOMER_FEATURES, CUSTOMER_SEGMENTS], source)
     clean = spark.read.parquet(source or stage.require_tables(spark, stage_dir, [CLEAN_LINES])[CLEAN_LINES])
     segments = spark.read.parquet(paths[CUSTOMER_SEGMENTS])
-    labels = P.repurchase_label(clean, horizon_days)
-    table = cut_lineage(P.model_table(S.one_hot_segments(segments), labels))
-
-    fit = P.fit_and_score(table, seed=seed)
-    for name, mean, per_fold in fit.cv:
-        log.info("cross-validated F1 %s: %.4f %s", name, mean, per_fold)
-    log.info("best model: %s", fit.best)
-    predictions = _save_parquet(fit.predictions, stage_dir, PREDICTIONS)
-    _log_rows("held-out confusion matrix", P.confusion_matrix(predictions))
-    _log_rows("feature importance", P.top_features(fit.importance, 10))
-
-    stats = P.segment_repurchase_stats(segments.join(labels, "customer_id"))
+    customers = cut_lineage(segments.join(P.repurchase_label(clean, horizon_days), "customer_id"))
+
+    fit = P.fit_and_score(P.model_table(customers), seed=seed)
+    predictions = _save_parquet(fit.predictions, stage_dir, PREDICTIONS, source)
+    sizes = P.split_summary(fit.split)
+    sizes = sizes.unpivot([], [F.col(c).cast("double").alias(c) for c in sizes.columns], "item", "value")
+    figures = (_figures("split", sizes, "item", "value")
+               .union(_figures("mean_f1", P.scores_frame(spark, fit.cv), "model", "mean_f1"))
+               .union(_figures("confusion", P.confusion_matrix(predictions), "concat(label, '/', prediction)", "n"))
+               .union(_figures("importance", fit.importance, "feature", "importance")))
+    _show(f"repurchase models, best: {fit.best}", _save_parquet(figures.coalesce(1), stage_dir, MODEL_FIGURES, source))
+
+    stats = P.segment_repurchase_stats(customers)
     strategies = S.segment_strategies(stats, campaign_rules)
     stage.save_version(strategies, _table(stage_dir, SEGMENT_STRATEGIES),
                        writer=csv_io.write_csv_with_bom)
-    _log_rows("segment strategies", strategies.orderBy("cluster"))
+    _show("segment strategies", strategies.orderBy("cluster"))
     return predictions
 
 
@@ -194,6 +209,44 @@ def end_to_end_run(spark: SparkSession, raw: DataFrame, campaign_rules: DataFram
     return repurchase_campaign_job(spark, stage_dir, campaign_rules)
 
 
+def stage_reports_job(spark: SparkSession, raw: DataFrame, campaign_rules: DataFrame,
+                      stage_dir: str) -> DataFrame:
+    """Run the three stages on the given lines and save every figure they report:
+    row counts, split, mean F1 per model, confusion matrix and importances."""
+    end_to_end_run(spark, raw, campaign_rules, stage_dir)
+    paths = stage.require_tables(spark, stage_dir, [ROW_COUNTS, MODEL_FIGURES], _clean_version(spark, stage_dir))
+    return _save_parquet(spark.read.parquet(*paths.values()), stage_dir, STAGE_REPORTS)
+
+
+# ------------------------------------------------------------------ looking ahead
+def next_purchase_campaign_job(spark: SparkSession, history: DataFrame, current: DataFrame,
+                               campaign_rules: DataFrame, stage_dir: str, seed: int = 42) -> DataFrame:
+    """Score all customers for buying within the next horizon, with their campaigns.
+
+    ``history`` holds customers as known one horizon before the end of the data, with
+    their segment and a ``label`` for buying since; the best classifier by
+    cross-validated F1 learns from all of them.  ``current`` holds the customers of
+    today, with the same features taken up to the end.
+    """
+    learning = P.stratified_split(P.model_table(history), test_size=0, seed=seed)
+    learning = cut_lineage(P.with_feature_vector(learning).select("customer_id", "label", "fold", "features"))
+    cv = P.cross_validate(learning, seed=seed)
+    _show("mean F1 of next-purchase models", P.scores_frame(spark, cv).select("model", "mean_f1"))
+    model = P.fit_model(P.best_candidate(cv), learning, seed)
+    rows = P.with_feature_vector(S.one_hot_segments(current)).withColumn("label", F.lit(0))
+    scored = P.score(model, rows).select("customer_id", "probability")
+    campaigns = S.customer_campaigns(current, campaign_rules)
+    return _save_parquet(scored.join(campaigns, "customer_id")
+                         .select("customer_id", "probability", "segment", "campaign"), stage_dir, SCORED_CUSTOMERS)
+
+
+def repurchase_history_job(spark: SparkSession, raw: DataFrame, stage_dir: str,
+                           horizon_days: int = 30) -> DataFrame:
+    """Save each customer's features at every month start with their later purchase."""
+    history = features.monthly_history(build_clean_lines(raw), horizon_days)
+    return _save_parquet(history, stage_dir, REPURCHASE_HISTORY)
+
+
 # ------------------------------------------------------------------ folders
 def stage_root(spark: SparkSession, data_dir: str) -> str:
     """Stage folder for one input folder, below the shared checkpoint folder."""
@@ -244,6 +297,23 @@ def end_to_end_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
                           read_campaign_rules(spark, data_dir), run_folder(spark, "end_to_end"))
 
 
+def stage_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure that the three stages report over ``data_dir``'s lines."""
+    return stage_reports_job(spark, read_invoice_lines(spark, data_dir),
+                             read_campaign_rules(spark, data_dir), run_folder(spark, "stage_reports"))
+
+
+def next_purchase_campaign_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a purchase in the next 30 days, segment and campaign per customer."""
+    return next_purchase_campaign_job(spark, history_customers(spark, data_dir), named_customers(spark, data_dir),
+                                      read_campaign_rules(spark, data_dir), run_folder(spark, "next_purchase"))
+
+
+def repurchase_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly training rows for repurchase models over ``data_dir``'s lines."""
+    return repurchase_history_job(spark, read_invoice_lines(spark, data_dir), run_folder(spark, "repurchase_history"))
+
+
 def load_or_build_clean_lines(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """The clean lines, reused from the stage folder when completely saved."""
     raw = read_invoice_lines(spark, data_dir)

@@ -218,6 +218,23 @@ def forward_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.forward_customer_features(clean_invoice_lines(spark, data_dir))
 
 
+REPURCHASE_HISTORY_SQL = f"""WITH {CLEAN_LINES_CTE},
+starts AS (
+  SELECT DISTINCT CAST(date_trunc('month', g.t) AS TIMESTAMP) AS s
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(invoice_ts)), max(invoice_ts), INTERVAL 1 DAY)) AS t
+        FROM clean) g
+  WHERE date_trunc('month', g.t) + INTERVAL 30 DAY <= (SELECT max(invoice_ts) FROM clean))
+SELECT CAST(s AS DATE) AS snapshot_date, customer_id,
+       (epoch_us(s) - epoch_us(max(invoice_ts) FILTER (WHERE invoice_ts < s))) // 86400000000 AS recency,
+       count(DISTINCT invoice_no) FILTER (WHERE invoice_ts < s) AS frequency,
+       CAST(sum(total_amount) FILTER (WHERE invoice_ts < s) AS DOUBLE) AS monetary,
+       count(*) FILTER (WHERE invoice_ts < s AND hour(invoice_ts) BETWEEN 6 AND 11)
+         / count(*) FILTER (WHERE invoice_ts < s) AS morning_ratio,
+       count(*) FILTER (WHERE invoice_ts < s AND hour(invoice_ts) >= 18)
+         / count(*) FILTER (WHERE invoice_ts < s) AS night_ratio,
+       CAST(count(*) FILTER (WHERE invoice_ts >= s AND invoice_ts < s + INTERVAL 30 DAY) > 0 AS INTEGER) AS label
+FROM clean, starts GROUP BY s, customer_id HAVING min(invoice_ts) < s"""
+
 FORWARD_CUSTOMER_FEATURES_SQL = f"""WITH {CLEAN_LINES_CTE},
 hist AS (SELECT * FROM clean WHERE invoice_ts < (SELECT max(invoice_ts) - INTERVAL 30 DAY FROM clean)),
 ha AS (SELECT max(invoice_ts) + INTERVAL 1 DAY AS reference_ts FROM hist)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import features, repurchase as P, segments as S
+from tillroll.operators import repurchase as P, segments as S
 from tillroll.plans.line_reports import CLEAN_LINES_CTE, clean_invoice_lines
-from tillroll.plans.segment_reports import (CAMPAIGN_CTE, FIXED_CENTRES, SEGMENTS_CTE,
+from tillroll.plans.segment_reports import (CAMPAIGN_CTE, SEGMENTS_CTE, history_customers,
                                             named_customers)
 from tillroll.session import cut_lineage
 from tillroll.sources.tables import read_campaign_rules
@@ -25,8 +25,7 @@ def label_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table: features, cluster, segment indicators and label."""
-    named = S.one_hot_segments(named_customers(spark, data_dir))
-    return P.model_table(named, label_table(spark, data_dir))
+    return P.model_table(P.label_last_purchase(named_customers(spark, data_dir)))
 
 
 def repurchase_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +76,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_repurchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, repurchase rate, mean frequency and spend per segment."""
-    named = named_customers(spark, data_dir)
-    table = named.join(label_table(spark, data_dir), "customer_id")
-    return P.segment_repurchase_stats(table)
+    return P.segment_repurchase_stats(P.label_last_purchase(named_customers(spark, data_dir)))
 
 
 def segment_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +91,10 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- trained models
-def _materialized_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_lineage(model_rows(spark, data_dir))
-
-
 def _single_model_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = _materialized_model_rows(spark, data_dir)
-    split = P.stratified_split(table)
-    prepared = cut_lineage(P.with_feature_vector(split).withColumn("label", F.col("label").cast("double")))
-    train = prepared.filter(F.col("split") == "train")
-    model = P.estimator(name, train.count()).fit(train)
+    split = P.stratified_split(model_rows(spark, data_dir))
+    prepared = cut_lineage(P.with_feature_vector(split))
+    model = P.fit_model(name, prepared.filter(F.col("split") == "train"))
     return P.score(model, prepared.filter(F.col("split") == "test"))
 
 
@@ -124,8 +115,7 @@ def logistic_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean five-fold cross-validated F1 of each candidate."""
-    table = _materialized_model_rows(spark, data_dir)
-    split = P.stratified_split(table)
+    split = P.stratified_split(model_rows(spark, data_dir))
     prepared = cut_lineage(P.with_feature_vector(split))
     cv = P.cross_validate(prepared.filter(F.col("split") == "train"))
     return P.scores_frame(spark, cv).select("model", "mean_f1")
@@ -133,24 +123,19 @@ def compare_models_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini importances of the winning tree model (empty if logistic regression wins)."""
-    fit = P.fit_and_score(_materialized_model_rows(spark, data_dir))
+    fit = P.fit_and_score(model_rows(spark, data_dir))
     return fit.importance
 
 
 def forward_model_rows(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
     """Leak-free model table: history features, fixed-centre segments of the
     history z-scores, and forward labels, on the same customers."""
-    lines = clean_invoice_lines(spark, data_dir)
-    hist = features.forward_customer_features(lines, horizon_days)
-    assigned = S.assign_segments(S.standardize(hist), FIXED_CENTRES)
-    named = S.one_hot_segments(S.attach_segment_names(assigned, S.name_segments(assigned)))
-    return P.model_table(named, P.forward_repurchase_label(lines, horizon_days))
+    return P.model_table(history_customers(spark, data_dir, horizon_days))
 
 
 def forward_repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the best candidate trained without leakage."""
-    table = cut_lineage(forward_model_rows(spark, data_dir))
-    return P.fit_and_score(table).predictions
+    return P.fit_and_score(forward_model_rows(spark, data_dir)).predictions
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -21,14 +21,14 @@ FIXED_CENTRES = ((-0.5, 1.0, 1.0), (-0.4, -0.4, -0.4), (1.7, -0.7, -0.7))
 
 
 def scaled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer features plus standardized recency, frequency and monetary.
+    """Customer features and last purchase plus standardized recency, frequency and monetary.
 
-    The customer table is materialized once: the standardization statistics,
-    the cluster means behind the names and the joins back to customers all
-    read it, and without the cut each of them would rescan the invoice lines.
+    The customer table is materialized once: the latest time, the standardization
+    statistics, the cluster means behind the names and the joins back to customers
+    all read it, so the invoice lines are read a single time.
     """
-    customers = cut_lineage(features.customer_features(clean_invoice_lines(spark, data_dir)))
-    return S.standardize(customers)
+    per_customer = cut_lineage(features.customer_aggregates(clean_invoice_lines(spark, data_dir)))
+    return S.standardize(features.features_from_aggregates(per_customer, keep=["last_purchase_ts"]))
 
 
 def assigned_customers(spark: SparkSession, data_dir: str, centres=FIXED_CENTRES) -> DataFrame:
@@ -38,10 +38,28 @@ def assigned_customers(spark: SparkSession, data_dir: str, centres=FIXED_CENTRES
 
 def named_customers(spark: SparkSession, data_dir: str, centres=FIXED_CENTRES) -> DataFrame:
     """Assigned customers with their segment names."""
-    assigned = assigned_customers(spark, data_dir, centres)
+    return with_segments(scaled_customers(spark, data_dir), centres)
+
+
+def with_segments(scaled: DataFrame, centres=FIXED_CENTRES) -> DataFrame:
+    """Standardized customers with their nearest centre and its segment name."""
+    assigned = S.assign_segments(scaled, centres)
     return S.attach_segment_names(assigned, S.name_segments(assigned))
 
 
+def history_customers(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Customers as known at the cutoff: features, segment, and ``label`` for a later purchase."""
+    per_customer = cut_lineage(features.history_aggregates(clean_invoice_lines(spark, data_dir), horizon_days))
+    return with_segments(S.standardize(features.features_from_aggregates(per_customer, keep=["label"])))
+
+
+def segment_transition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segment at the cutoff (null if not yet a customer) and at the end."""
+    before = history_customers(spark, data_dir).select("customer_id", F.col("segment").alias("segment_before"))
+    after = named_customers(spark, data_dir).select("customer_id", F.col("segment").alias("segment_after"))
+    return after.join(before, "customer_id", "left").select("customer_id", "segment_before", "segment_after")
+
+
 def standardize_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized recency, frequency and monetary per customer."""
     return scaled_customers(spark, data_dir).select("customer_id", *S.Z_COLS)
