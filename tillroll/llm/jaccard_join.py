@@ -222,11 +222,20 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
 
 
 def keep_first_of_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, less all but one of each group."""
-    groups = group_similar(docs, size, percent)
-    stay = groups.filter("doc_id <=> component_id").select("doc_id", "text_key").distinct()
+    """The documents, with all their columns, less all but one of each group.
+
+    Of rows that repeat an id and its text one stays.  Texts without words are in no
+    group, and neither are rows without an id unless a row with one is like them;
+    those stay.
+    """
+    groups = group_similar(docs, size, percent).filter("doc_id <=> component_id")
+    stay = cut_lineage(groups.groupBy("doc_id", "text_key").agg(
+        (F.count_if(F.col("n_shingles") > 0) > 1).alias("repeated")))
     same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64("d.text") == F.col("s.text_key"))
-    return docs.alias("d").join(stay.alias("s"), same, "left_semi")
+    chosen = lambda which: docs.alias("d").join(stay.filter(which).alias("s"), same, "left_semi")
+    if stay.filter("repeated").isEmpty():
+        return chosen("true")
+    return chosen("NOT repeated").unionByName(chosen("repeated").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
