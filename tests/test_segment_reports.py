@@ -76,6 +76,12 @@ def test_kmeans_recovers_planted_groups(spark):
     assert all(r["n"] == 1 for r in groups)
 
 
+def test_names_by_cluster_id(spark):
+    assigned = spark.createDataFrame([(1, 0), (2, 2), (3, 2), (4, 3)], "customer_id int, cluster int")
+    got = {r["cluster"]: r["segment"] for r in S.name_segments_by_id(assigned).collect()}
+    assert got == {0: S.HIGH_VALUE, 2: S.CHURN_RISK, 3: None}
+
+
 def test_default_campaign_and_no_match(spark):
     segs = spark.createDataFrame([(0, "high_value_active"), (1, "other")], "cluster int, segment string")
     rules = spark.createDataFrame([(1, "high_value", "A"), (2, None, "D"), (3, None, "E")],

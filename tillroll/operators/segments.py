@@ -152,6 +152,17 @@ def name_segments(assigned: DataFrame) -> DataFrame:
     return ranked.select(F.col("cluster").cast("int").alias("cluster"), segment.alias("segment"))
 
 
+def name_segments_by_id(assigned: DataFrame, names: Sequence[str] = SEGMENT_NAMES) -> DataFrame:
+    """Name each non-empty cluster by its place in ``names``, null beyond their end.
+
+    For centres whose meaning is fixed, as when a saved model is applied again.
+    After a new fit the ids are arbitrary; :func:`name_segments` goes by the means.
+    """
+    listed = F.array(*map(F.lit, names))
+    return assigned.select("cluster").distinct().select(
+        F.col("cluster").cast("int").alias("cluster"), F.get(listed, F.col("cluster")).alias("segment"))
+
+
 def attach_segment_names(assigned: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``segment`` to each customer by cluster id (names has k rows)."""
     return assigned.join(F.broadcast(names), "cluster")
