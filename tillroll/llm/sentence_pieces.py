@@ -26,6 +26,7 @@ from tillroll.llm.words import buffers, mix, per_block, span_hashes
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+BLOCK_BYTES = 1 << 20  # a lattice takes some hundred bytes for each byte of text
 _SLOTS = np.uint64((1 << 20) - 1)
 
 
@@ -288,7 +289,7 @@ def encode_pieces(docs: DataFrame, model_file: str, smoothing: float = 1.0, seed
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", F.lit(seed)).alias("key"))
-    return keyed.mapInArrow(per_block(encode),
+    return keyed.mapInArrow(per_block(encode, block_bytes=BLOCK_BYTES),
                             f"doc_id {kind}, piece_ids array<int>, n_pieces long, lossless boolean")
 
 

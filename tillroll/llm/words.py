@@ -166,9 +166,10 @@ def windows(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np
     return mix(state[keep]), keep
 
 
-def per_block(make: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text"):
+def per_block(make: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text",
+              block_bytes: int = BLOCK_BYTES):
     """A function for ``mapInArrow`` that applies ``make`` to blocks of bounded text."""
     def run(batches):
-        for block in text_blocks(batches, column):
+        for block in text_blocks(batches, column, block_bytes):
             yield make(block)
     return run
