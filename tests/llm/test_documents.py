@@ -221,3 +221,23 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, block_sets):
     got = jaccard_join.group_similar(docs, 3, 80).select("doc_id", "n_shingles", "component_id").collect()
     assert Counter(map(tuple, got)) == want
     assert jaccard_join.group_similar(docs.limit(0)).count() == 0
+
+
+def test_texts_with_a_common_passage_never_meet_in_one_task(spark, monkeypatch):
+    """No task gets the whole of a large group whose texts share half their words but are not alike."""
+    passage = sentences(50, 60)
+    texts = [f"{passage} {sentences(100 + i, 50)}" for i in range(80)]
+    texts += [f"{text} end" for text in texts[:10]]
+    largest, link = [], jaccard_join._link
+
+    def watched(members, sets, percent):
+        members = members.localCheckpoint()
+        largest.append(max((r["count"] for r in members.distinct().groupBy("part").count().collect()), default=0))
+        return link(members, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "_link", watched)
+    monkeypatch.setattr(jaccard_join.linked_sets, "__defaults__", (8,))
+    docs = spark.createDataFrame([(i, t, None, None, len(t)) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.component_id for r in jaccard_join.group_similar(docs, 3, 80).collect()}
+    assert got == {i: i % 80 for i in range(90)}
+    assert len(largest) > 2 and max(largest) < 40

@@ -127,7 +127,8 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges from each set to the first of those it is linked to within its ``part``."""
     members = cut_lineage(members)
     rows = sets.join(small_side(members), "node")
-    volume = sets.select(F.length("ngrams").alias("size")).agg(F.sum("size")).first()[0] or 0
+    mean = sets.agg(F.avg(F.length("ngrams"))).first()[0] or 0
+    volume = mean * members.count()
 
     def run(batches):
         held = [batch for batch in batches if batch.num_rows]
@@ -147,13 +148,55 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                        .mapInArrow(run, "a long, b long"))
 
 
+def _each_ngram(rows: DataFrame) -> DataFrame:
+    """A row for each n-gram of the sets, with the set's other columns and its size ``n``."""
+    others = [name for name in rows.columns if name != "ngrams"]
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                some = batch.slice(at, 512)
+                blobs = some.column("ngrams").to_pylist()
+                n = np.array([len(blob) // 8 for blob in blobs])
+                row = pa.array(np.repeat(np.arange(len(n)), n))
+                yield pa.record_batch([*(some.column(name).take(row) for name in others), pa.array(np.repeat(n, n)),
+                                       pa.array(np.frombuffer(b"".join(blobs), np.int64))], names=[*others, "n", "ngram"])
+
+    return rows.select(*others, "ngrams").mapInArrow(run, ", ".join(f"{name} long" for name in [*others, "n", "ngram"]))
+
+
+def _meetings(placed: DataFrame, strays: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each stray ``node`` with each other ``part`` that may hold a set of another component linked to it.
+
+    A linked set lacks so few of a stray's n-grams that it has one of any choice of
+    one more than that.  The choice falls on those that the fewest sets of other
+    components have, so texts that only share a passage seldom meet.
+    """
+    spell = lambda rows: _each_ngram(sets.join(small_side(rows), "node")).withColumn("key", F.xxhash64("root", "ngram"))
+    between = cut_lineage(spell(placed).groupBy("key").agg(
+        F.min("home").alias("low"), F.max("home").alias("high"), F.count(F.lit(1)).alias("uses"))
+        .filter("low < high").select("key", "uses"))
+    of_set = Window.partitionBy("node")
+    chosen = (spell(strays).join(small_side(between), "key")
+              .withColumn("place", F.row_number().over(of_set.orderBy("uses", "key")))
+              .withColumn("shared", F.count(F.lit(1)).over(of_set))
+              .filter(f"n - shared + place <= n - floor(({percent} * n + 99) / 100) + 1")
+              .select("node", "home", "key", F.col("part").alias("own")))
+    holders = (spell(placed).join(small_side(between), "key", "left_semi").groupBy("key", "part")
+               .agg(F.min("home").alias("low"), F.max("home").alias("high")))
+    return cut_lineage(chosen.join(holders, "key").filter("part <> own AND (low <> home OR high <> home)")
+                       .select("node", "part").distinct())
+
+
 def linked_sets(docs: DataFrame, size: int, percent: int, block_sets: int = BLOCK_SETS) -> DataFrame:
     """``node`` and ``root`` for each set that is linked to another one.
 
     A candidate group of over ``block_sets`` sets is cut into blocks.  Each is linked
     by itself first, then one set of each block's largest component with those of the
-    others.  What is then outside the group's largest component is compared with every
-    block, so no pair that could still join two components is left out.
+    others.  What is then outside the group's largest component is compared with the
+    blocks where it may be linked to a set of another component, at most about
+    ``block_sets`` at a time, so no task holds more than two blocks of a group and no
+    pair that could still join two components is left out.
     """
     groups = candidate_groups(docs, size, percent)
     sizes = groups.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("sets"))
@@ -179,18 +222,25 @@ def linked_sets(docs: DataFrame, size: int, percent: int, block_sets: int = BLOC
     heads = large.join(edges, large["node"] == edges["a"]).groupBy("root", "block", "b").count()
     first = Window.partitionBy("root", "block").orderBy(F.desc("count"), "b")
     leaders = heads.withColumn("k", F.row_number().over(first)).filter("k = 1")
-    edges = edges.unionByName(_link(leaders.select(F.col("b").alias("node"), part("root")), sets, percent))
+    leaders = leaders.select(F.col("b").alias("node"), part("root", F.floor(F.col("block") / block_sets)))
+    edges = edges.unionByName(_link(leaders, sets, percent))
     found = connected_components(edges)
     placed = cut_lineage(large.join(found.withColumnRenamed("root", "home"), "node", "left")
-                         .withColumn("home", F.coalesce("home", "node")))
+                         .select("node", "root", F.coalesce("home", "node").alias("home"), part("root", "block")))
     homes = placed.groupBy("root", "home").count()
     main = homes.groupBy("root").agg(F.max(F.struct("count", "home"))["home"].alias("main"))
-    strays = placed.join(main, "root").filter("home <> main").select("node", "root")
-    blocks = large.select("root", "block").distinct()
-    again = large.unionByName(strays.join(blocks, "root")).distinct()
-    with_strays = strays.select("root").distinct()
-    return connected_components(edges.unionByName(
-        _link(again.join(with_strays, "root", "left_semi").select("node", part("root", "block")), sets, percent)))
+    strays = cut_lineage(placed.join(main, "root").filter("home <> main").drop("main"))
+    if strays.isEmpty():
+        return found
+    torn = placed.join(strays.select("root").distinct(), "root", "left_semi")
+    guests = _meetings(cut_lineage(torn), strays, sets, percent)
+    turns = cut_lineage(guests.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("turns")))
+    turn = lambda number: F.xxhash64("part", number).alias("part")
+    again = (guests.join(turns, "part").select("node", turn(F.pmod(F.xxhash64("part", "node"), "turns")))
+             .unionByName(placed.join(turns, "part")
+                          .select("node", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
+                          .select("node", turn("turn"))))
+    return connected_components(edges.unionByName(_link(again, sets, percent)))
 
 
 def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
