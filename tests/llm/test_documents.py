@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import DOCS, LOWER, components, frame, odd_texts, sentences, words
@@ -164,6 +165,29 @@ def test_surrogates(spark, odd, empty):
     assert surrogates.replace_personal_data(empty, "test", marks=True).count() == 0
 
 
+@pytest.mark.parametrize("text, private", [
+    # all people and numbers here are made up for the test
+    ("Then Michael Brown met Fatima Haddad.", "Michael Brown Fatima Haddad"),
+    ("Gestern rief Frau Dr. Öztürk an.", "Öztürk"),
+    ("Hello, my name is Nkechi Obi.", "Nkechi Obi"),
+    ("Jean-Luc O'Neill and Guillermo de la Fuente", "Jean-Luc O'Neill Guillermo Fuente"),
+    ("Вчера Владимир Кузнецов ушёл.", "Владимир Кузнецов"),
+    *((f"Call {number} now", number) for number in (
+        "06 12 34 56 78", "0612345678", "030 12345678", "(030) 1234 5678", "0171/1234567", "020 7946 0958", "612 345 678",
+        "91 123 45 67", "+33 6 12 34 56 78", "+49 (0)30 1234567")),
+    ("Tel.: 612345678", "612345678"),
+])
+def test_people_and_phones_of_several_countries(text, private):
+    new = surrogates.replace_entities(text, b"k" * 32)[0]
+    assert not any(part in new for part in (private.split() if private[-1].isalpha() else [private]))
+    assert surrogates._suspects(pa.array([text, "plain words"])).tolist() == [True, False]
+
+
+def test_dates_amounts_and_offices_stay():
+    text = "On 01.02.2024 12:30, Herr Präsident spent 612 345 678 € on 0.612 345 items. Mr. The End; Anna The end."
+    assert surrogates.replace_entities(text, b"k" * 32) == (text, [])
+
+
 def test_packed_rows_give_the_documents_back(odd, empty):
     import numpy as np
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE)

@@ -2,9 +2,10 @@
 
 Numbers, addresses and secrets go through a keyed permutation of all values of
 their own form, so one value always gets the same stand-in and two values never
-share one, in any document, without any table of what was seen.  Names come from
-short lists of the same script and gender; within a document, stand-ins are checked
-against each other and against the names that occur in it.
+share one, in any document, without any table of what was seen.  People are known by
+a common given name before a family name, by a title, or by how texts introduce and
+sign names.  Their stand-ins come from short lists of the same script and gender;
+within a document, they are checked against each other and against the names in it.
 """
 
 from __future__ import annotations
@@ -19,22 +20,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.given_names import KNOWN
 from tillroll.llm.words import byte_class, scan, span_hashes, text_blocks
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_ABROAD = r"(?:\+|(?<!\d)00)[1-9]\d{0,2}(?:[ .-]?\(0\))?(?=(?:[ .-]?\d){7,12}(?!\d))(?:[ .-]?\d{1,8}){2,6}"
+#: French pairs; area codes as in Germany and Britain; Spanish numbers, which have no 0 in front.
+_AT_HOME = (r"(?<![.,/-])(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,10})"
+            r"|(?=(?:[ ()/-]*\d){8})(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{2,5}){0,2}"
+            r"|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d|[6-9]\d\d \d{3} \d{3}(?! ?[\d€$£%]))")
 ENTITY = re.compile("|".join((
     r"(?P<email>[A-Za-z0-9](?:[A-Za-z0-9._%+-]*[A-Za-z0-9_%+-])?@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
     r"(?<![A-Za-z0-9])(?P<access_key>(?:AKIA|ASIA)[A-Z0-9]{16})(?![A-Za-z0-9])",
     r"(?i:(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[:=]\s*[\"']?)(?P<secret>[^\s\"']{6,})",
     rf"(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\w)",
     r"(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
-    r"|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
+    rf"|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}|{_ABROAD}|{_AT_HOME})(?!\w)",
+    r"(?i:(?<!\w)(?:tel|tél|phone|telephone|téléphone|telefon|teléfono|mobile?|móvil|handy|fax)\b\.?\s?:?\s?)"
+    r"(?P<phone_>\(?\d(?:[ ()./-]{0,2}\d){6,12})(?!\w)",
     r"(?<![\w-])(?P<national_id>\d{3}-\d{2}-\d{4})(?![\w-])",
     r"(?<![A-Za-z0-9])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
     r"(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)",
 )))
 
-#: Given names by script and gender, and family names by script and gender.
+#: Stand-ins: given names by script and gender, and family names by script and gender.
 GIVEN = {
     ("latin", "f"): "Anna Maria Emma Laura Julia Sarah Sophie Clara Elena Lucia Marta Alice Helen Nina Rosa Irene".split(),
     ("latin", "m"): "John Peter Paul Thomas Martin David Daniel Lucas Carlos Miguel Pierre Hans Robert James Simon Oscar".split(),
@@ -47,8 +56,30 @@ FAMILY = {
     ("cyrillic", "m"): "Лесков Орлов Зимин Рощин Белов Громов Ильин Котов".split(),
 }
 FAMILY["latin", "m"] = FAMILY["latin", "f"]
-KIND_OF_NAME = {name: kind for kind, names in GIVEN.items() for name in names}
-_PERSON = re.compile(rf"(?<!\w)({'|'.join(KIND_OF_NAME)})(?: ([A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+(?:-[A-ZÀ-ÞА-ЯЁ][a-zß-ÿа-яё]+)?))(?!\w)")
+KIND_OF_NAME = {name: kind for names in (KNOWN, {k: " ".join(v) for k, v in GIVEN.items()})
+                for kind, listed in names.items() for name in listed.split()}
+TITLES = {
+    "f": "Mrs Ms Miss Madam Frau Madame Mme Mlle Mademoiselle Señora Señorita Sra Srta Doña Госпожа госпожа".split(),
+    "m": "Mr Mister Sir Herr Herrn Monsieur Señor Sr Господин господин".split(),
+    "": "Dr Prof Professor Doktor Doctor Docteur".split(),
+}
+GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
+_OFFICES = "President Präsident Président Presidente Minister Ministre Ministro Chairman Speaker Director Direktor Kollege".split()
+_NOT_NAMES = set("""The This That These He She It They We You In On At Is Was And Or But For Of To From With By As If Not
+    Der Die Das Ein Eine Sie Er Es Wir Ihr Ich Und Oder Im Am Le La Les Un Une Il Elle Nous Vous Et Ou De Du Des En
+    El Los Las Una Ella Del Al Que Se Su Y И В На Он Она Не По""".split())
+_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞĀ-ſА-ЯЁ", "a-zß-öø-ÿĀ-ſа-яё"
+_NAME = rf"[{_UPPER}](?:['’][{_UPPER}])?[{_LOWER}]+(?:[{_UPPER}][{_LOWER}]+)?(?:-[{_UPPER}][{_LOWER}]+)*"
+_BETWEEN = rf" (?:[{_UPPER}]\. )?(?:(?:van|von|der|den|de|la|las|los|del|di|da|du|le|al|el|bin|zu) )*"
+_PERSON = re.compile(rf"(?<!\w)({_NAME})(?={_BETWEEN}({_NAME})(?!\w))")
+_TITLED = re.compile(rf"(?<!\w)((?:(?:{'|'.join(GENDER_OF_TITLE)})\b\.? ?)++)(?<=[ ])(?!(?:{'|'.join(_OFFICES)})\b)"
+                     rf"({_NAME})(?:{_BETWEEN}({_NAME}))?(?!\w)")
+_INTRODUCED = re.compile(
+    r"(?:(?i:(?<!\w)(?:my name is|mein name ist|ich heiße|je m['’]appelle|mon nom est|me llamo|mi nombre es|меня зовут)) "
+    r"|(?i:(?<!\w)(?:regards|sincerely|cordialement|grüßen|grüße|saludos|atentamente|уважением)),?[ \t]*\r?\n\s*)()"
+    rf"({_NAME})(?:{_BETWEEN}({_NAME}))?(?!\w)")
+_CUES = [*GENDER_OF_TITLE, *(form for word in """name heiße appelle nom llamo nombre зовут regards sincerely cordialement grüßen
+    grüße saludos atentamente уважением""".split() for form in (word, word.capitalize(), word.upper()))]
 _NAME_BYTES = byte_class([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 
@@ -132,6 +163,8 @@ def stand_in(kind: str, text: str, key: bytes) -> str:
     if kind == "phone" and text[0] == "+":
         code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)[0]
         return code + scramble(text[len(code):], key, kind + code)
+    if kind == "phone" and (zeros := re.match(r"\(?0+", text)):
+        return zeros[0] + scramble(text[zeros.end():], key, kind + zeros[0])
     if kind == "access_key":
         return text[:4] + scramble(text[4:], key, kind)
     if kind == "iban":
@@ -143,31 +176,53 @@ def stand_in(kind: str, text: str, key: bytes) -> str:
     return scramble(text, key, kind)
 
 
+def _names(text: str) -> dict[str, list[str]]:
+    """All parts of the names of people in a text, with the names that may stand in for each."""
+    found: dict[str, list[str]] = {}
+
+    def add(given: str | None, family: str | None, gender: str) -> None:
+        script = "cyrillic" if "Ѐ" <= (given or family)[0] <= "ӿ" else "latin"
+        for part, lists in ((given, GIVEN), (family, FAMILY)):
+            if part and part not in _NOT_NAMES:
+                found.setdefault(part, list(dict.fromkeys(name for g in gender or "fm" for name in lists[script, g])))
+
+    for given, family in (m.groups() for m in _PERSON.finditer(text)):
+        kind = KIND_OF_NAME.get(given) or KIND_OF_NAME.get(given.partition("-")[0])
+        if kind and family not in _NOT_NAMES:
+            add(given, family, kind[1])
+    for pattern in (_TITLED, _INTRODUCED):
+        for title, first, second in (m.groups() for m in pattern.finditer(text)):
+            if first in _NOT_NAMES:
+                continue
+            gender = "".join(GENDER_OF_TITLE[t] for t in re.findall(r"\w+", title))[:1] or KIND_OF_NAME.get(first, ("", ""))[1]
+            if second in _NOT_NAMES:
+                second = None
+            add(*((first, second) if second or pattern is _INTRODUCED else (None, first)), gender)
+    return found
+
+
 def _people(text: str, key: bytes) -> dict[str, str]:
     """Stand-ins for all parts of the names of people in a text."""
-    found = list(dict.fromkeys(m.groups() for m in _PERSON.finditer(text)))
-    present = {part for person in found for part in person}
+    present = _names(text)
     chosen: dict[str, str] = {}
-    for given, family in found:
-        kind = KIND_OF_NAME[given]
-        for part, names in ((given, GIVEN[kind]), (family, FAMILY[kind])):
-            attempt, tries = 0, 4 * len(names)
-            while part not in chosen:
-                at = _draw(key, f"{part}/{attempt}", 0, len(names) ** (1 + attempt // tries))
-                name = names[at % len(names)]
-                while at >= len(names):
-                    at //= len(names)
-                    name += "-" + names[at % len(names)]
-                if name not in present and name not in chosen.values():
-                    chosen[part] = name
-                attempt += 1
+    for part, names in present.items():
+        attempt, tries = 0, 4 * len(names)
+        while part not in chosen:
+            at = _draw(key, f"{part}/{attempt}", 0, len(names) ** (1 + attempt // tries))
+            name = names[at % len(names)]
+            while at >= len(names):
+                at //= len(names)
+                name += "-" + names[at % len(names)]
+            if name not in present and name not in chosen.values():
+                chosen[part] = name
+            attempt += 1
     return chosen
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with stand-ins, and the kind, start and length of each in the new text."""
     people = _people(text, key)
-    spans = [(m.start(m.lastgroup), m.end(m.lastgroup), m.lastgroup) for m in ENTITY.finditer(text)]
+    spans = [(*m.span(m.lastgroup), m.lastgroup.rstrip("_")) for m in ENTITY.finditer(text)]
     if people:
         names = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, people), key=len, reverse=True))})(?!\w)")
         taken = np.zeros(len(text) + 1, dtype=bool)
@@ -186,9 +241,9 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
 
 
 def _suspects(texts: pa.Array) -> np.ndarray:
-    """Texts that may hold an entity: those with a digit, an @, a sign of assignment or a listed name."""
+    """Texts that may hold an entity: those with a digit, an @, a sign of assignment, a listed name or a cue for one."""
     words = scan(texts, _NAME_BYTES)
-    encoded = [name.encode() for name in KIND_OF_NAME]
+    encoded = [name.encode() for name in [*KIND_OF_NAME, *_CUES]]
     ends = np.cumsum([len(name) for name in encoded])
     listed = span_hashes(np.frombuffer(b"".join(encoded), np.uint8), np.r_[0, ends[:-1]], ends)
     named = np.bincount(words.rows[np.isin(words.hashes(), listed)], minlength=len(texts)) > 0
