@@ -30,3 +30,11 @@ def test_long_conversation_and_no_messages(spark):
     found = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
     assert [(r.conversation_id, r.depth) for r in found] == [("0", i) for i in range(300)]
     assert build_conversations(spark.createDataFrame([], MESSAGES)).count() == 0
+
+
+def test_equal_openings_begin_separate_conversations(spark):
+    rows = [(f"{kind}{i:03}", 1, 10 * i + at, "user", text, 0) for i in range(200)
+            for kind, at, text in (("a", 0, "Please find the report attached"),
+                                   ("b", 1, f"Got number {i}\n> Please find the report attached"))]
+    found = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert all(r.conversation_id == "a" + r.message_id[1:] for r in found)

@@ -9,7 +9,7 @@ gives each message its conversation and its place there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
@@ -64,15 +64,27 @@ def split_quotes(messages: DataFrame) -> DataFrame:
 def find_parents(parts: DataFrame) -> DataFrame:
     """``message_id`` and the ``parent_id`` of each message that quotes an earlier one.
 
-    Of equal texts in a mailbox the first counts, so a text that thousands wrote is
-    still one row to look up.
+    Of equal texts in a mailbox the latest before the reply counts.  Texts and quotes
+    are lined up by time and cut into stretches, so one that thousands wrote is
+    spread over tasks; what a stretch begins with is carried over from those before.
     """
-    order = F.struct("sent_at", "message_id")
-    known = (parts.select("mailbox", F.explode("keys").alias("key"), order.alias("original"))
-             .groupBy("mailbox", "key").agg(F.min("original").alias("original")))
-    asked = parts.select("mailbox", order.alias("reply"), F.posexplode("quotes").alias("rank", "key"))
-    return (asked.join(known, ["mailbox", "key"]).filter("original < reply")
-            .groupBy(F.col("reply.message_id").alias("message_id"))
+    sent = F.struct("sent_at", "message_id").alias("sent")
+    parts = parts.filter("message_id IS NOT NULL AND mailbox IS NOT NULL")
+    written = parts.select("mailbox", sent, F.lit(None).cast("int").alias("rank"), F.explode("keys").alias("key"))
+    asked = parts.select("mailbox", sent, F.posexplode("quotes").alias("rank", "key"))
+    lined_up = cut_lineage(written.unionByName(asked).repartitionByRange("mailbox", "key", "sent")
+                           .withColumn("stretch", F.spark_partition_id())
+                           .withColumn("original", F.when(F.col("rank").isNull(), F.col("sent"))))
+    earlier = Window.partitionBy("mailbox", "key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (lined_up.groupBy("mailbox", "key", "stretch").agg(F.max("original").alias("original"))
+               .select("mailbox", "key", "stretch", F.max("original").over(earlier).alias("carried"))
+               .filter("carried IS NOT NULL"))  # at most one for each stretch
+    so_far = (Window.partitionBy("mailbox", "key", "stretch").orderBy("sent", F.col("rank").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (lined_up.withColumn("original", F.max("original").over(so_far)).filter("rank IS NOT NULL")
+            .join(F.broadcast(carried), ["mailbox", "key", "stretch"], "left")
+            .withColumn("original", F.coalesce("original", "carried")).filter("original IS NOT NULL")
+            .groupBy(F.col("sent.message_id").alias("message_id"))
             .agg(F.min(F.struct("rank", "original"))["original"]["message_id"].alias("parent_id")))
 
 
