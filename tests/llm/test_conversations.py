@@ -38,3 +38,11 @@ def test_equal_openings_begin_separate_conversations(spark):
                                    ("b", 1, f"Got number {i}\n> Please find the report attached"))]
     found = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
     assert all(r.conversation_id == "a" + r.message_id[1:] for r in found)
+
+
+def test_reply_to_a_missing_message_joins_the_one_before(spark):
+    rows = [("a", 1, 1, "user", "Where is my parcel?", 0),
+            ("c", 1, 3, "user", "Thanks\n> On its way.\n>> Where is my parcel?", 0),
+            ("e", 1, 5, "user", "Fine\n> Gone\n>> Also gone\n>>> Thanks\n>>>> On its way.", 0)]
+    found = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert [(r.message_id, r.conversation_id, r.parent_id) for r in found] == [("a", "a", None), ("c", "a", "a"), ("e", "a", "c")]

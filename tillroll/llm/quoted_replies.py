@@ -28,37 +28,53 @@ def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def _at_depth(lines: Column, depth: int) -> Column:
+def _at_depth(lines: Column, depth: Column) -> Column:
     """The text at one quote level; where other levels come between, a mark is left."""
-    kept = F.transform(lines, lambda line: F.when(_depth(line) == depth, F.regexp_replace(line, _MARKS + " ?", ""))
-                       .otherwise(F.lit(_CUT)))
-    return F.array_join(kept, "\n")
+    return F.array_join(F.transform(lines, lambda line: F.when(line["depth"] == depth, line["said"])
+                                    .otherwise(F.lit(_CUT))), "\n")
+
+
+def _whole(text: Column) -> Column:
+    return _normal(F.replace(text, F.lit(_CUT), F.lit("\n")))
+
+
+def _paragraphs(text: Column) -> Column:
+    return F.filter(F.transform(F.split(text, r"\n[ \t]*\n"), _normal), lambda p: p != "")
+
+
+def _passages(text: Column) -> Column:
+    """What stands together at one quote level."""
+    return F.filter(F.transform(F.split(text, f"(?:{_CUT}\n?)+"), _normal), lambda p: p != "")
 
 
 def split_quotes(messages: DataFrame) -> DataFrame:
     """Add ``own_text``, the ``keys`` by which others may quote it, and the keys that it ``quotes``.
 
     Both begin with a key over two levels: a message with what it answers, which
-    tells apart equal messages such as a mere "thanks".  The keys of single passages
-    follow.
+    tells apart equal messages such as a mere "thanks".  The keys of the whole text and
+    of single passages follow.  Quotes of all levels are listed, the nearest first, so
+    where the message answered is missing, the one before it takes its place.
     """
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\r?\n"), lambda line: ~line.rlike(_INTRODUCTION))
-    parts = messages.withColumn("__lines", lines)
-    levels = [F.regexp_replace(_at_depth(F.col("__lines"), n), f"{_CUT}\n?", _CUT if n == 1 else "") for n in range(3)]
-    parts = parts.withColumns({"own_text": F.trim(F.regexp_replace(levels[0], r"\s+$", "")),
-                               "__first": levels[1], "__second": levels[2]})
-    whole = lambda name: _normal(F.replace(F.col(name), F.lit(_CUT), F.lit("\n")))
+    parts = messages.withColumn("__lines", F.transform(lines, lambda line: F.struct(
+        _depth(line).alias("depth"), F.regexp_replace(line, _MARKS + " ?", "").alias("said"))))
+    depths = F.array_sort(F.array_distinct(F.filter(F.col("__lines")["depth"], lambda depth: depth > 0)))
+    own = F.regexp_replace(_at_depth(F.col("__lines"), F.lit(0)), f"{_CUT}\n?", "")
+    parts = parts.withColumns({
+        "own_text": F.trim(F.regexp_replace(own, r"\s+$", "")),
+        "__levels": F.filter(F.transform(depths, lambda depth: _at_depth(F.col("__lines"), depth)),
+                             lambda text: _whole(text) != "")})
+    parts = parts.withColumn("__wholes", F.transform("__levels", _whole))
+    level = lambda n: F.coalesce(F.get("__wholes", n), F.lit(""))
     both = lambda a, b: F.md5(F.concat(a, F.lit(_CUT), b).cast("binary"))
-    passages = F.filter(F.transform(F.split("__first", f"{_CUT}+"), _normal), lambda p: p != "")
-    paragraphs = F.filter(F.transform(F.split("own_text", r"\n[ \t]*\n"), _normal), lambda p: p != "")
     single = lambda values: F.transform(values, lambda p: F.md5(p.cast("binary")))
     return parts.select(
         *messages.columns, "own_text",
         F.when(F.col("own_text") != "", F.array_distinct(F.concat(
-            F.array(both(_normal(F.col("own_text")), whole("__first")), F.md5(_normal(F.col("own_text")).cast("binary"))),
-            single(paragraphs)))).alias("keys"),
-        F.when(F.size(passages) > 0, F.concat(
-            F.array(both(whole("__first"), whole("__second"))), single(passages))).alias("quotes"))
+            F.array(both(_normal(F.col("own_text")), level(F.lit(0)))),
+            single(F.array(_normal(F.col("own_text")))), single(_paragraphs(F.col("own_text")))))).alias("keys"),
+        F.array_distinct(F.flatten(F.transform("__levels", lambda text, n: F.concat(
+            F.array(both(level(n), level(n + 1))), single(F.array(level(n))), single(_passages(text)))))).alias("quotes"))
 
 
 def find_parents(parts: DataFrame) -> DataFrame:
