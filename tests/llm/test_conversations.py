@@ -46,3 +46,12 @@ def test_reply_to_a_missing_message_joins_the_one_before(spark):
             ("e", 1, 5, "user", "Fine\n> Gone\n>> Also gone\n>>> Thanks\n>>>> On its way.", 0)]
     found = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
     assert [(r.message_id, r.conversation_id, r.parent_id) for r in found] == [("a", "a", None), ("c", "a", "a"), ("e", "a", "c")]
+
+
+def test_quotes_of_some_paragraphs_are_found(spark):
+    rows = [("a", 1, 1, "user", "The parcel is late.\n\nIt was due on Monday.\n\nRegards", 0),
+            ("b", 1, 2, "user", "Something else altogether.\n\nRegards", 0),
+            ("c", 1, 3, "agent", "Sorry.\n> The parcel is late.\n>\n> It was due on Monday.", 0),
+            ("d", 1, 4, "agent", "Which one?\n> A message that nobody kept.\n>\n> Regards", 0)]
+    found = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert {r.message_id: r.parent_id for r in found} == {"a": None, "b": None, "c": "a", "d": None}

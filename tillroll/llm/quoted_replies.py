@@ -43,8 +43,16 @@ def _paragraphs(text: Column) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    """What stands together at one quote level."""
-    return F.filter(F.transform(F.split(text, f"(?:{_CUT}\n?)+"), _normal), lambda p: p != "")
+    """What stands together at one quote level, each followed by its paragraphs, the longest first.
+
+    Paragraphs of less than half the longest one's length are left out: greetings and
+    closings stand in many messages.
+    """
+    longest_first = lambda values: F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
+    main = lambda values: F.flatten(F.transform(F.array(values), lambda sorted_once: F.filter(
+        sorted_once, lambda p: 2 * F.length(p) >= F.length(F.get(sorted_once, F.lit(0))))))
+    return F.flatten(F.transform(F.split(text, f"(?:{_CUT}\n?)+"), lambda passage: F.concat(
+        F.filter(F.array(_normal(passage)), lambda p: p != ""), main(longest_first(_paragraphs(passage))))))
 
 
 def split_quotes(messages: DataFrame) -> DataFrame:
