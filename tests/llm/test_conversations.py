@@ -55,3 +55,12 @@ def test_quotes_of_some_paragraphs_are_found(spark):
             ("d", 1, 4, "agent", "Which one?\n> A message that nobody kept.\n>\n> Regards", 0)]
     found = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
     assert {r.message_id: r.parent_id for r in found} == {"a": None, "b": None, "c": "a", "d": None}
+
+
+def test_very_long_quotes_and_blanks(spark):
+    rows = [("a", 1, 1, "user", "Where is my parcel?", 0),
+            ("b", 1, 2, "agent", "Gone.\n> Where is my parcel?\n" + "> and so on\n" * 100_000, 0),
+            ("c", 1, 3, "agent", ">" * 100_000 + " deep\nYes." + " " * 100_000, 0),
+            ("d", 1, 4, "user", "Hm" + " " * 100_000 + "x" + "\n \t" * 50_000, 0)]
+    found = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert {r.message_id: r.text for r in found if r.message_id in "bc"} == {"b": "Gone.", "c": "Yes."}

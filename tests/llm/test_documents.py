@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -188,6 +190,67 @@ def test_dates_amounts_and_offices_stay():
     assert surrogates.replace_entities(text, b"k" * 32) == (text, [])
 
 
+@pytest.mark.parametrize("text", [
+    "Zm9vYmFy+/" * 60_000, "1 " * 100_000, "Aa-" * 60_000, " " * 200_000, "Mr " * 60_000, "a." * 100_000 + "@", "a@" * 100_000])
+def test_long_runs_take_linear_time(text):
+    start = time.monotonic()
+    surrogates.replace_entities(text, b"k" * 32)
+    assert time.monotonic() - start < 20
+
+
+def test_long_secrets_and_bank_accounts_keep_their_form():
+    # the secret and the accounts are made up for the test
+    new, _ = surrogates.replace_entities("token=" + "aB3/" * 30_000, b"k" * 32)
+    assert len(new) == 120_006 and re.fullmatch(r"token=([a-z][A-Z]\d/)+", new) and "aB3/aB3/" not in new
+    valid = [f"DE{surrogates.iban_check('DE', account)}{account}" for account in ("370400440532013000", "100000000000000001")]
+    assert valid[0] == "DE89370400440532013000"
+    for number in valid:
+        new = surrogates.replace_entities(f"to {number}.", b"k" * 32)[0][3:-1]
+        assert new != number and new[2:4] == surrogates.iban_check("DE", new[4:])
+    wrong = surrogates.replace_entities("to DE88370400440532013000.", b"k" * 32)[0][3:-1]
+    assert wrong[2:4] != surrogates.iban_check("DE", wrong[4:])
+
+
+def test_places_named_after_people_stay():
+    # the person is made up for the test
+    new, _ = surrogates.replace_entities("Maria Brown left Brown County. Brown was glad.", b"k" * 32)
+    assert "Brown County" in new and new.count("Brown") == 1
+
+
+def test_flattened_trees_score_like_the_fitted_model(spark):
+    """Also where one branch after another leans to the same side."""
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector
+    import numpy as np
+    chain = "\n".join(["Tree 0 (weight 1.0):", *(f"{' ' * k}If (feature 0 <= {k}.0)\nPredict: {k}.0\n{' ' * k}Else (feature 0 > {k}.0)"
+                                                 for k in range(4)), "Predict: 9.0"])
+    trees = quality_classifier.flatten(chain)
+    x = np.arange(6.0)[:, None]
+    assert trees.depth == 4
+    assert trees.score(x) == pytest.approx(1 / (1 + np.exp(-2 * np.array([0, 1, 2, 3, 9, 9]))))
+    pick = random.Random(9)
+    rows = [(float(a > 0.3 and b < a or a > 0.9), [a, b]) for a, b in ((pick.random(), pick.random()) for _ in range(400))]
+    table = spark.createDataFrame(rows, "label double, x array<double>").withColumn("features", array_to_vector("x"))
+    model = GBTClassifier(maxIter=5, maxDepth=4, seed=1).fit(table)
+    want = [row.probability[1] for row in model.transform(table).collect()]
+    assert quality_classifier.flatten(model.toDebugString).score(np.array([x for _, x in rows])) == pytest.approx(want)
+
+
+def test_a_rare_language_keeps_its_words(spark):
+    """Each language has words of its own; the table is far too small for all words of the common ones."""
+    import pyspark.sql.functions as F
+    own = {lang: [f"{lang}{''.join(random.Random(f'{lang}{i}').choices(letters, k=5))}" for i in range(300)]
+           for lang, letters in (("a", "bcdfg"), ("e", "hjklm"), ("o", "npqrs"))}
+    text = lambda lang, seed: " ".join(random.Random(seed).choices(own[lang], k=40))
+    rows = [(i, text("ae"[i % 2], i), "ae"[i % 2]) for i in range(400)] + [(i, text("o", i), "o") for i in range(400, 406)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs, keys_per_language=60)
+    assert len(model.keys) <= 180
+    tests = spark.createDataFrame([(i, text("aeo"[i % 3], -i), "aeo"[i % 3]) for i in range(1, 91)], docs.schema)
+    found = language_id.identify(tests, model).join(tests, "doc_id")
+    assert found.filter(F.col("lang") == F.col("lang_pred")).count() == 90
+
+
 def test_packed_rows_give_the_documents_back(odd, empty):
     import numpy as np
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE)

@@ -12,14 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.quality_classifier import fold
 from tillroll.llm.words import LETTERS, Words, mix, per_block, scan, span_hashes
 
 ROWS_PER_LANGUAGE = 5_000
-TABLE_ROWS = 400_000
+KEYS_PER_LANGUAGE = 150_000
 ORDERS = (0, 5, 4, 3, 2, 1)  # 0: the whole word
 UNKNOWN = "und"
 
@@ -60,13 +60,14 @@ def _keyed(hashes: np.ndarray, order: int) -> np.ndarray:
     return mix(hashes + np.uint64(order))
 
 
-def fit(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, table_rows: int = TABLE_ROWS,
+def fit(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, keys_per_language: int = KEYS_PER_LANGUAGE,
         seed: int = 5) -> LanguageModel | None:
     """Learn from about ``rows_per_language`` documents (``text``, ``lang``) of each language.
 
     Documents are drawn by a hash of their text.  Of the words and n-grams seen
-    twice or more, the ``table_rows`` most frequent are kept.  None without a
-    labelled text.
+    twice or more, the ``keys_per_language`` most frequent of each language are kept,
+    so the table grows with the languages and none crowds out another.  None without
+    a labelled text.
     """
     labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -96,10 +97,14 @@ def fit(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, table_rows:
     counts = sample.mapInArrow(per_block(count), "key long, lang long, n double")
     by_language = [F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0.0)).alias(f"n{k}")
                    for k in range(len(languages))]
+    totals = [F.col(f"n{k}") for k in range(len(languages))]
+    most = Window.partitionBy("of").orderBy(F.desc("times"), "key")
     table = (counts.groupBy("key").agg(F.sum("n").alias("total"), *by_language).filter("total > 1")
-             .orderBy(F.desc("total"), "key").limit(table_rows).toArrow())
-    keys = table["key"].to_numpy().view(np.uint64)
-    seen = np.column_stack([table[f"n{k}"].to_numpy() for k in range(len(languages))])
+             .select("key", *totals, F.posexplode(F.array(*totals)).alias("of", "times")).filter("times > 0")
+             .withColumn("rank", F.row_number().over(most)).filter(F.col("rank") <= keys_per_language)
+             .select("key", *totals).toArrow())
+    keys, once = np.unique(table["key"].to_numpy().view(np.uint64), return_index=True)
+    seen = np.column_stack([table[f"n{k}"].to_numpy() for k in range(len(languages))])[once]
     order = np.argsort(keys)
     logs = np.log((seen[order] + 0.5) / (seen.sum(axis=0) + 0.5 * max(len(keys), 1)))
     if not len(keys):

@@ -68,7 +68,7 @@ def flatten(description: str) -> FlatTrees:
     nodes: list[list[float]] = []  # feature, threshold, below, above, value
     roots: list[int] = []
     open_nodes: list[tuple[int, int]] = []  # a node, and which of its branches comes next
-    weight, depth = 1.0, 0
+    weight = 1.0
 
     def add(node: list[float]) -> int:
         nodes.append(node)
@@ -85,13 +85,15 @@ def flatten(description: str) -> FlatTrees:
         elif test := re.match(r"\s*If \(feature (\d+) <= (\S+)\)", line):
             k = add([int(test[1]), float(test[2]), 0, 0, 0.0])
             open_nodes += [(k, 3), (k, 2)]
-            depth = max(depth, len(open_nodes))
         elif leaf := re.match(r"\s*Predict: (\S+)", line):
             k = add([0, np.inf, 0, 0, weight * float(leaf[1])])
             nodes[k][2] = nodes[k][3] = k
     feature, threshold, below, above, value = np.array(nodes, dtype=np.float64).T
-    return FlatTrees(feature.astype(int), threshold, below.astype(int), above.astype(int), value,
-                     np.array(roots), depth)
+    below, above = below.astype(int), above.astype(int)
+    depth, level = 0, np.array(roots)
+    while len(level := level[below[level] != level]):  # leaves lead to themselves
+        depth, level = depth + 1, np.concatenate([below[level], above[level]])
+    return FlatTrees(feature.astype(int), threshold, below, above, value, np.array(roots), depth)
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 17) -> FlatTrees:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
 
-_MARKS = r"^(?:[ \t]*>)+"
+#: Repeats of groups are possessive: others take a stack frame for each repeat.
+_MARKS = r"^(?:[ \t]*+>)++"
 _INTRODUCTION = r"^[ \t>]*(?:On|Le|Am|El) .{0,200}(?:wrote|écrit|schrieb|escribió) ?:[ \t]*$"
 _CUT = "\u0001"
 
@@ -51,7 +52,7 @@ def _passages(text: Column) -> Column:
     longest_first = lambda values: F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
     main = lambda values: F.flatten(F.transform(F.array(values), lambda sorted_once: F.filter(
         sorted_once, lambda p: 2 * F.length(p) >= F.length(F.get(sorted_once, F.lit(0))))))
-    return F.flatten(F.transform(F.split(text, f"(?:{_CUT}\n?)+"), lambda passage: F.concat(
+    return F.flatten(F.transform(F.split(text, f"(?:{_CUT}\n?+)++"), lambda passage: F.concat(
         F.filter(F.array(_normal(passage)), lambda p: p != ""), main(longest_first(_paragraphs(passage))))))
 
 
@@ -69,7 +70,7 @@ def split_quotes(messages: DataFrame) -> DataFrame:
     depths = F.array_sort(F.array_distinct(F.filter(F.col("__lines")["depth"], lambda depth: depth > 0)))
     own = F.regexp_replace(_at_depth(F.col("__lines"), F.lit(0)), f"{_CUT}\n?", "")
     parts = parts.withColumns({
-        "own_text": F.trim(F.regexp_replace(own, r"\s+$", "")),
+        "own_text": F.ltrim(F.rtrim(own, F.lit(" \t\n\x0b\x0c\r"))),
         "__levels": F.filter(F.transform(depths, lambda depth: _at_depth(F.col("__lines"), depth)),
                              lambda text: _whole(text) != "")})
     parts = parts.withColumn("__wholes", F.transform("__levels", _whole))

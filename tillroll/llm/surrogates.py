@@ -10,7 +10,9 @@ within a document, they are checked against each other and against the names in
 
 from __future__ import annotations
 
+import os
 import re
+import secrets
 from collections.abc import Callable
 from hashlib import blake2b
 from math import prod
@@ -27,10 +29,11 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _ABROAD = r"(?:\+|(?<!\d)00)[1-9]\d{0,2}(?:[ .-]?\(0\))?(?=(?:[ .-]?\d){7,12}(?!\d))(?:[ .-]?\d{1,8}){2,6}"
 #: French pairs; area codes as in Germany and Britain; Spanish numbers, which have no 0 in front.
 _AT_HOME = (r"(?<![.,/-])(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,10})"
-            r"|(?=(?:[ ()/-]*\d){8})(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{2,5}){0,2}"
+            r"|(?=[(0])(?=(?:[ ()/-]{0,3}\d){8})(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{2,5}){0,2}"
             r"|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d|[6-9]\d\d \d{3} \d{3}(?! ?[\d€$£%]))")
 ENTITY = re.compile("|".join((
-    r"(?P<email>[A-Za-z0-9](?:[A-Za-z0-9._%+-]*[A-Za-z0-9_%+-])?@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
+    # sought from the beginning of a run of such characters only, so that long runs take linear time
+    r"(?<![A-Za-z0-9._%+-])[._%+-]*+(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*+(?<!\.)@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
     r"(?<![A-Za-z0-9])(?P<access_key>(?:AKIA|ASIA)[A-Z0-9]{16})(?![A-Za-z0-9])",
     r"(?i:(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[:=]\s*[\"']?)(?P<secret>[^\s\"']{6,})",
     rf"(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\w)",
@@ -65,14 +68,18 @@ TITLES = {
 }
 GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
 _OFFICES = "President Präsident Président Presidente Minister Ministre Ministro Chairman Speaker Director Direktor Kollege".split()
+#: What is often named after people.
+_PLACES = """County City Street Road Avenue Square Bridge Park Lake River Island University College School Hospital Prize
+    Award Street Station Airport Company Corporation Foundation Institute Museum Stadium""".replace("\n", " ")
+_PLACES = "|".join(_PLACES.split())
 _NOT_NAMES = set("""The This That These He She It They We You In On At Is Was And Or But For Of To From With By As If Not
     Der Die Das Ein Eine Sie Er Es Wir Ihr Ich Und Oder Im Am Le La Les Un Une Il Elle Nous Vous Et Ou De Du Des En
     El Los Las Una Ella Del Al Que Se Su Y И В На Он Она Не По""".split())
 _UPPER, _LOWER = "A-ZÀ-ÖØ-ÞĀ-ſА-ЯЁ", "a-zß-öø-ÿĀ-ſа-яё"
 _NAME = rf"[{_UPPER}](?:['’][{_UPPER}])?[{_LOWER}]+(?:[{_UPPER}][{_LOWER}]+)?(?:-[{_UPPER}][{_LOWER}]+)*"
 _BETWEEN = rf" (?:[{_UPPER}]\. )?(?:(?:van|von|der|den|de|la|las|los|del|di|da|du|le|al|el|bin|zu) )*"
-_PERSON = re.compile(rf"(?<!\w)({_NAME})(?={_BETWEEN}({_NAME})(?!\w))")
-_TITLED = re.compile(rf"(?<!\w)((?:(?:{'|'.join(GENDER_OF_TITLE)})\b\.? ?)++)(?<=[ ])(?!(?:{'|'.join(_OFFICES)})\b)"
+_PERSON = re.compile(rf"(?<!\w)(?<!\w-)({_NAME})(?={_BETWEEN}({_NAME})(?!\w))")
+_TITLED = re.compile(rf"(?<!\w)((?:(?:{'|'.join(GENDER_OF_TITLE)})\b\.? ?){{1,6}}+)(?<=[ ])(?!(?:{'|'.join(_OFFICES)})\b)"
                      rf"({_NAME})(?:{_BETWEEN}({_NAME}))?(?!\w)")
 _INTRODUCED = re.compile(
     r"(?:(?i:(?<!\w)(?:my name is|mein name ist|ich heiße|je m['’]appelle|mon nom est|me llamo|mi nombre es|меня зовут)) "
@@ -83,6 +90,10 @@ _CUES = [*GENDER_OF_TITLE, *(form for word in """name heiße appelle nom llamo n
 _NAME_BYTES = byte_class([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 
+#: Characters that are permuted as one number; no number with check digits is longer.
+LONGEST_NUMBER = 64
+
+
 def _draw(key: bytes, label: str, value: int, below: int) -> int:
     size = (below.bit_length() + 7) // 8 + 8
     out, n = b"", 0
@@ -115,6 +126,13 @@ def scramble(text: str, key: bytes, kind: str, valid: Callable[[str], bool] = la
     The results stay among the texts that ``valid`` accepts, as ``text`` has to be,
     and never equal ``text`` in lower case if another one is possible.
     """
+    if len(text) > LONGEST_NUMBER:  # part by part, each depending on those before it
+        parts, before = [], b""
+        for at in range(0, len(text), LONGEST_NUMBER):
+            part = text[at:at + LONGEST_NUMBER]
+            parts.append(scramble(part, key, f"{kind}/{before.hex()}/"))
+            before = blake2b(before + part.lower().encode(), digest_size=16).digest()
+        return "".join(parts)
     lower = text.lower()
     slots = [(i, 48, 10) if c.isdigit() else (i, 97, 26) for i, c in enumerate(lower) if c.isascii() and c.isalnum()]
     shape = kind + "".join("9" if c.isdigit() else "a" if c.isascii() and c.isalpha() else c for c in lower)
@@ -139,6 +157,21 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def iban_check(country: str, account: str) -> str:
+    """The check digits of a bank account number."""
+    digits = "".join(str(int(c, 36)) for c in account.upper() + country if c.isalnum())
+    return f"{98 - int(digits + '00') % 97:02}"
+
+
+def _iban(text: str, key: bytes) -> str:
+    """Valid numbers become valid ones, and invalid ones invalid."""
+    country, check, account = text[:2], text[2:4], text[4:]
+    if check == iban_check(country, account):
+        account = scramble(account, key, "iban" + country)
+        return country + iban_check(country, account) + account
+    return country + scramble(text[2:], key, "iban?" + country, lambda rest: rest[:2] != iban_check(country, rest[2:]))
+
+
 def _ip(text: str, key: bytes) -> str:
     ranges = {1: (0, 10), 2: (10, 90), 3: (100, 156)}
     parts = [(int(p), *ranges[len(p)]) for p in text.split(".")]
@@ -168,7 +201,7 @@ def stand_in(kind: str, text: str, key: bytes) -> str:
     if kind == "access_key":
         return text[:4] + scramble(text[4:], key, kind)
     if kind == "iban":
-        return text[:2] + scramble(text[2:], key, kind + text[:2])
+        return _iban(text, key)
     if kind == "email":
         name, _, host = text.rpartition("@")
         front, _, top = host.rpartition(".")
@@ -224,7 +257,9 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
     people = _people(text, key)
     spans = [(*m.span(m.lastgroup), m.lastgroup.rstrip("_")) for m in ENTITY.finditer(text)]
     if people:
-        names = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, people), key=len, reverse=True))})(?!\w)")
+        known = "|".join(sorted(map(re.escape, people), key=len, reverse=True))
+        # a family name before another capitalised word, as in "Brown County", is part of another name
+        names = re.compile(rf"(?<!\w)(?:{known})(?!\w)(?! (?!(?:{known})(?!\w))(?:{_PLACES})(?!\w))")
         taken = np.zeros(len(text) + 1, dtype=bool)
         for lo, hi, _ in spans:
             taken[lo:hi] = True
@@ -281,7 +316,12 @@ def replace_personal_data(docs: DataFrame, secret: str, marks: bool = False) ->
         run, f"doc_id {kind}, text string, entities array<struct<kind: string, start: int, length: int>>")
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, secret: str = "change me") -> DataFrame:
+def secret_key() -> str:
+    """What the environment variable CORPUS_SECRET holds; where it is not set, every call draws another one."""
+    return os.environ.get("CORPUS_SECRET") or secrets.token_hex(32)
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Every document with stand-ins for personal data, and where they are."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return replace_personal_data(docs, secret, marks=True).withColumn("n_entities", F.size("entities"))
+    return replace_personal_data(docs, secret or secret_key(), marks=True).withColumn("n_entities", F.size("entities"))
