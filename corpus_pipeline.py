@@ -35,7 +35,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put stand-ins for personal data and secrets, keyed by CORPUS_SECRET if it is set."""
-    safe = surrogates.replace_personal_data(docs, os.environ.get("CORPUS_SECRET", uuid.uuid4().hex))
+    safe = surrogates.replace_personal_data(docs, surrogates.secret_key())
     return safe.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
