@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tillroll.operators import baskets as B
+from tillroll.operators import baskets as B, itemsets
 from tillroll.plans import basket_reports as R
 
 CASES = [
@@ -99,6 +99,20 @@ def test_random_baskets_match_brute_force(spark):
         assert got_rules[key] == pytest.approx(vals)
 
 
+@pytest.mark.parametrize("per_pass", [0, 50_000])
+def test_itemsets_over_several_blocks_and_passes(spark, monkeypatch, per_pass):
+    """More baskets than a bitmap holds, sets of up to five items, and items that are null or repeat."""
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", per_pass)
+    rng = random.Random(8)
+    baskets = [set("abcde") if rng.random() < 0.1 else set(rng.sample("abcdefghij", rng.randint(0, 4))) for _ in range(5000)]
+    want = {combo: n for k in range(1, 11) for combo in itertools.combinations("abcdefghij", k)
+            if (n := sum(basket.issuperset(combo) for basket in baskets)) >= 400}
+    rows = spark.createDataFrame([([*b, None, *b],) for b in baskets], "items array<string>")
+    got = {tuple(r["items"]): r["freq"] for r in itemsets.mine_itemsets(rows, 400, 5000).collect()}
+    assert got == want and max(map(len, want)) == 5
+    assert itemsets.mine_itemsets(rows.limit(0), 1, 0).count() == 0
+
+
 def test_labels_and_rounding(spark):
     from tillroll.functions.scalars import round_even
 

@@ -1,11 +1,10 @@
 """Market-basket mining: baskets, frequent itemsets and association rules.
 
 Baskets are built with one shuffle by invoice; an invoice holds at most a few
-hundred lines, so no group is large.  Frequent itemsets come from MLlib's
-parallel FP-Growth.  Association rules are every split of a frequent itemset
-into two non-empty sides, including multi-item consequents: each itemset of
-size k is exploded into its ``2^k - 2`` bit masks and both sides are looked up
-in the itemset table with equi-joins on the sorted item arrays.
+hundred lines, so no group is large.  Association rules are the splits of a
+frequent itemset into two non-empty sides, including multi-item consequents.
+Consequents grow item by item, and both sides are looked up in the itemset table
+with equi-joins on the sorted item arrays.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ import math
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import joined_items, round_even, shortened
+from tillroll.operators.itemsets import mine_itemsets
 from tillroll.session import cut_lineage
 
 
@@ -68,37 +67,17 @@ def min_count(min_support: float, n_baskets: int) -> int:
     return max(1, math.ceil(Decimal(str(min_support)) * n_baskets))
 
 
-def _fpgrowth_itemsets(baskets: DataFrame, count: int, n_baskets: int,
-                       num_partitions: int | None = None) -> DataFrame:
-    # FP-Growth keeps itemsets with freq >= ceil(minSupport * N); asking for
-    # (c - 0.5) / N makes that bound exactly c.
-    fp = FPGrowth(itemsCol="items", minSupport=(count - 0.5) / n_baskets, minConfidence=1.0)
-    # By default the item groups follow the basket table's partitions, which
-    # adaptive execution sizes from the data; more groups than the data needs
-    # only duplicate conditional prefixes.
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(baskets.select("items"))
-    return model.freqItemsets.select(F.array_sort("items").alias("items"),
-                                     F.col("freq").cast("bigint").alias("freq"))
-
-
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01,
-                      n_baskets: int | None = None,
-                      num_partitions: int | None = None) -> DataFrame:
+                      n_baskets: int | None = None) -> DataFrame:
     """Every itemset, of any size, contained in at least ``min_support`` of the
     baskets (inclusive): ``items`` (sorted), ``freq`` and ``support = freq / N``.
 
-    The result is persisted because FP-Growth's output is recomputed on every
-    action otherwise, and rules, rankings and exports all read it.
+    The baskets are read here and not again when the result is used, so a caller
+    who persists them may release them at once.
     """
     n = baskets.count() if n_baskets is None else n_baskets
-    if n == 0:
-        return baskets.sparkSession.createDataFrame(
-            [], "items array<string>, freq bigint, support double")
-    items = _fpgrowth_itemsets(baskets, min_count(min_support, n), n, num_partitions)
-    result = items.withColumn("support", F.col("freq") / F.lit(float(n)))
-    return result.persist(StorageLevel.MEMORY_AND_DISK)
+    found = mine_itemsets(baskets, min_count(min_support, n), n)
+    return found.withColumn("support", F.col("freq") / F.lit(float(n)))
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int,
@@ -109,24 +88,31 @@ def association_rules(itemsets: DataFrame, n_baskets: int,
     support = freq(A u C) / N, confidence = freq(A u C) / freq(A),
     lift = confidence * N / freq(C).
     """
-    k = F.size("items")
-    splits = (itemsets.filter(k >= 2)
-              .select("items", F.col("freq").alias("freq_ac"),
-                      F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                           F.expr("shiftleft(1L, size(items)) - 2"))).alias("mask")))
-    splits = splits.select(
-        F.filter("items", lambda x, i: F.getbit("mask", i) == 1).alias("antecedent"),
-        F.filter("items", lambda x, i: F.getbit("mask", i) == 0).alias("consequent"),
-        "freq_ac")
-    side_a = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_a"))
-    side_c = itemsets.select(F.col("items").alias("consequent"), F.col("freq").alias("freq_c"))
+    sides = itemsets.select("items", "freq")
     n = F.lit(float(n_baskets))
-    rules = (splits.join(side_a, "antecedent").join(side_c, "consequent")
-             .select("antecedent", "consequent",
-                     (F.col("freq_ac") / n).alias("support"),
-                     (F.col("freq_ac") / F.col("freq_a")).alias("confidence"),
-                     (F.col("freq_ac") / F.col("freq_a") * n / F.col("freq_c")).alias("lift")))
-    return rules.filter(F.col("confidence") >= F.lit(min_confidence))
+    longest = itemsets.agg(F.max(F.size("items"))).first()[0] or 0
+    # moving an item from the antecedent to the consequent never raises the confidence,
+    # so a consequent grows, by places behind its last one, only while it is confident
+    grown = sides.select("items", F.col("freq").alias("freq_ac"), F.array().cast("array<int>").alias("places"))
+    found = None
+    for size in range(1, max(longest, 2)):
+        last = F.coalesce(F.element_at("places", -1), F.lit(-1)) if size > 1 else F.lit(-1)
+        grown = (grown.filter(F.size("items") > size)
+                 .select("items", "freq_ac", "places", F.posexplode("items").alias("place", "item"))
+                 .filter(F.col("place") > last)
+                 .select("items", "freq_ac", F.concat("places", F.array("place")).alias("places")))
+        moved = lambda inside: F.filter("items", lambda _, i: F.array_contains("places", i) == F.lit(inside))
+        grown = cut_lineage(
+            grown.withColumn("antecedent", moved(False))
+            .join(sides.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_a")), "antecedent")
+            .filter(F.col("freq_ac") / F.col("freq_a") >= F.lit(min_confidence))
+            .withColumn("consequent", moved(True)))
+        found = grown if found is None else found.unionByName(grown)
+    return (found.join(sides.select(F.col("items").alias("consequent"), F.col("freq").alias("freq_c")), "consequent")
+            .select("antecedent", "consequent",
+                    (F.col("freq_ac") / n).alias("support"),
+                    (F.col("freq_ac") / F.col("freq_a")).alias("confidence"),
+                    (F.col("freq_ac") / F.col("freq_a") * n / F.col("freq_c")).alias("lift")))
 
 
 def top_rules(rules: DataFrame, n: int = 5) -> DataFrame:
@@ -201,10 +187,9 @@ def approx_frequent_itemsets(baskets: DataFrame, min_support: float = 0.01,
     drawn = F.pmod(F.xxhash64("invoice_no", F.lit(seed)), F.lit(1 << 40)) < rate * (1 << 40)
     sample = baskets.filter(drawn).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        found = cut_lineage(frequent_itemsets(sample, min_support, n_baskets=sample.count()))
+        return frequent_itemsets(sample, min_support).select("items", "support")
     finally:
         sample.unpersist()
-    return found.select("items", "support")
 
 
 # ------------------------------------------------------------------ per group
@@ -214,25 +199,18 @@ def grouped_association_rules(baskets: DataFrame, group_col: str, groups: list,
     """Rules mined separately inside each group of baskets (e.g. one per
     customer segment), each with its own basket count and thresholds.
 
-    ``groups`` is the small, known list of group values (one FP-Growth fit
-    each); the baskets of one group are mined as one distributed job.
+    ``groups`` is the small, known list of group values; the baskets of one group
+    are mined as one distributed job.
     """
-    spark = baskets.sparkSession
     out = None
     for g in groups:
         part = baskets.filter(F.col(group_col) == F.lit(g)).select("items")
         part = part.persist(StorageLevel.MEMORY_AND_DISK)
         n = part.count()
-        if n == 0:
-            part.unpersist()
-            continue
         its = frequent_itemsets(part, min_support, n_baskets=n)
+        part.unpersist()
         rules = association_rules(its, n, min_confidence).select(F.lit(g).alias(group_col), "*")
         out = rules if out is None else out.unionByName(rules)
-    if out is None:
-        return spark.createDataFrame(
-            [], f"{group_col} string, antecedent array<string>, consequent array<string>, "
-                "support double, confidence double, lift double")
     return out
 
 
@@ -241,24 +219,25 @@ def recommend_from_rules(rules: DataFrame, bought: DataFrame, n: int = 3) -> Dat
     """Top ``n`` items per customer from single-consequent rules whose
     antecedent the customer has fully bought and whose consequent they have not.
 
-    ``bought`` holds distinct (customer_id, item) pairs.  Rules are matched by
-    an inverted index: each rule is exploded into its antecedent items, joined
-    to the customers holding each item, and kept where the number of matched
-    items equals the antecedent size.  No customer x rule product is formed.
+    ``bought`` holds distinct (customer_id, item) pairs.  A customer meets a rule
+    only through the item of its antecedent that the fewest customers bought, so there
+    is one row of two numbers for each customer and rule that may apply; the other
+    items are then looked up among all that the customer bought.
     Per (customer, item) the score is the best confidence, with the best lift
     among rules of that confidence.
     """
-    single = rules.filter(F.size("consequent") == 1).select(
-        "antecedent", F.col("consequent").getItem(0).alias("rec_item"),
-        F.size("antecedent").alias("k"), "confidence", "lift")
-    postings = single.select("antecedent", "rec_item", "k", "confidence", "lift",
-                             F.explode("antecedent").alias("item"))
-    matched = (bought.join(postings, "item")
-                     .groupBy("customer_id", "antecedent", "rec_item", "k", "confidence", "lift")
-                     .agg(F.count(F.lit(1)).alias("hits"))
-                     .filter(F.col("hits") == F.col("k")))
-    fresh = matched.join(bought.select("customer_id", F.col("item").alias("rec_item")),
-                         ["customer_id", "rec_item"], "left_anti")
+    bought = cut_lineage(bought)
+    single = cut_lineage(rules.filter(F.size("consequent") == 1)).select(
+        F.monotonically_increasing_id().alias("rule_id"), "antecedent",
+        F.col("consequent").getItem(0).alias("rec_item"), "confidence", "lift")
+    buyers = bought.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
+    rarest = (single.select("rule_id", F.explode("antecedent").alias("item")).join(buyers, "item")
+              .groupBy("rule_id").agg(F.min_by("item", F.struct("buyers", "item")).alias("item")))
+    may_apply = bought.join(rarest, "item").select("customer_id", "rule_id")
+    owned = bought.groupBy("customer_id").agg(F.collect_set("item").alias("owned"))
+    fresh = (may_apply.join(single, "rule_id").join(owned, "customer_id")
+             .filter(~F.array_contains("owned", F.col("rec_item")))
+             .filter((F.size("antecedent") == 1) | (F.size(F.array_except("antecedent", "owned")) == 0)))
     best = (fresh.groupBy("customer_id", "rec_item")
                  .agg(F.max(F.struct("confidence", "lift")).alias("best"))
                  .select("customer_id", F.col("rec_item").alias("item"),

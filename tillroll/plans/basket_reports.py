@@ -31,10 +31,18 @@ def description_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mined_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT):
-    """(itemsets, N) for description baskets; baskets are persisted for the two passes."""
-    baskets = description_baskets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    n = baskets.count()
-    return B.frequent_itemsets(baskets, min_support, n_baskets=n), n
+    """(itemsets, N) for description baskets."""
+    return _mine(description_baskets(spark, data_dir), min_support)
+
+
+def _mine(baskets: DataFrame, min_support: float) -> tuple[DataFrame, int]:
+    """(itemsets, N); the baskets are kept only while they are counted and mined."""
+    baskets = baskets.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = baskets.count()
+        return B.frequent_itemsets(baskets, min_support, n_baskets=n), n
+    finally:
+        baskets.unpersist()
 
 
 def mined_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
@@ -81,8 +89,7 @@ def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_code_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets of stock codes, over invoices' lines with a description."""
     lines = clean_invoice_lines(spark, data_dir).filter(F.col("description").isNotNull())
-    baskets = B.build_baskets(lines, item="stock_code").persist(StorageLevel.MEMORY_AND_DISK)
-    return B.frequent_itemsets(baskets, MIN_SUPPORT, n_baskets=baskets.count())
+    return _mine(B.build_baskets(lines, item="stock_code"), MIN_SUPPORT)[0]
 
 
 def category_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -99,9 +106,7 @@ def category_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def mined_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """(itemsets, N) for baskets of merchandise categories."""
     tagged = category_lines(clean_invoice_lines(spark, data_dir), read_stock_catalog(spark, data_dir))
-    baskets = B.build_baskets(tagged, item="category").persist(StorageLevel.MEMORY_AND_DISK)
-    n = baskets.count()
-    return B.frequent_itemsets(baskets, CATEGORY_MIN_SUPPORT, n_baskets=n), n
+    return _mine(B.build_baskets(tagged, item="category"), CATEGORY_MIN_SUPPORT)
 
 
 def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ def complete_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(s.getPath().getParent().getName() for s in fs.globStatus(pattern) or [])
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all its files; only for folders that the caller itself has made."""
+    p, fs = _jvm_path(spark, path)
+    fs.delete(p, True)
+
+
 def new_version_path(base: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return posixpath.join(base, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")

@@ -37,19 +37,6 @@ def customer_invoice_merge() -> list[Column]:
             F.sum("night_lines").alias("night_lines")]
 
 
-def customer_partials(clean: DataFrame) -> DataFrame:
-    """Per (customer, invoice): last time, amount, line counts."""
-    return clean.groupBy(*CUSTOMER_KEYS).agg(*customer_invoice_aggs())
-
-
-def merge_customer_partials(*tables: DataFrame) -> DataFrame:
-    """Union partial tables and re-aggregate by (customer, invoice)."""
-    union = tables[0]
-    for t in tables[1:]:
-        union = union.unionByName(t)
-    return union.groupBy(*CUSTOMER_KEYS).agg(*customer_invoice_merge())
-
-
 def features_from_partials(partials: DataFrame) -> DataFrame:
     """Customer features from per-invoice partials (same as a batch run)."""
     per_customer = partials.groupBy("customer_id").agg(

@@ -9,8 +9,8 @@ files not yet committed in its checkpoint.
 * ``start_keyed_stream`` aggregates each micro-batch by key (for example per
   (customer, invoice)) and writes the partial figures under the batch id; a
   replayed batch finds its id already committed and writes nothing.  Readers add
-  the figures of all batches up, so the stream itself keeps no state.  From time
-  to time the log is merged into one folder, which keeps reads short.
+  the figures of all batches up, so the stream itself keeps no state.  Folders of
+  the log are merged in tiers of similar size, which keeps reads short.
 
 A late line (old invoice time, late load time) adds to its key like any other, so
 nothing is dropped for lateness.
@@ -19,7 +19,9 @@ nothing is dropped for lateness.
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +33,11 @@ from tillroll.sources import stage
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 from tillroll.streaming import partials as PT
 
-BATCH_PREFIX = "batch-"
-MERGED_PREFIX = "merged-"
+FOLDER_PREFIX = "figures-"
+#: How many folders of one size are merged into one of the next size.
+FAN_IN = 8
+#: How long readers may still need a folder after it was merged into another.
+KEEP_SECONDS = 3600.0
 
 
 def read_export_stream(spark: SparkSession, landing_dir: str,
@@ -60,51 +65,110 @@ def start_clean_lines_stream(spark: SparkSession, landing_dir: str, table_dir: s
 
 
 # ------------------------------------------------------------------ log of partial figures
-def write_batch(partials: DataFrame, batch_id: int, log_dir: str) -> None:
-    """Write one micro-batch's partial figures, once per batch id."""
-    name = f"{BATCH_PREFIX}{batch_id:012d}"
-    if not stage.complete_dirs(partials.sparkSession, log_dir, name):
-        partials.write.mode("errorifexists").parquet(posixpath.join(log_dir, f"{name}-{uuid.uuid4().hex[:8]}"))
+@dataclass(frozen=True)
+class LogFolder:
+    """The figures of the batches from ``first`` to ``last``."""
 
+    first: int
+    last: int
+    path: str
 
-def _log_folders(spark: SparkSession, log_dir: str) -> list[str]:
-    """The newest merged folder and one folder for each batch after it."""
-    merged = stage.complete_dirs(spark, log_dir, MERGED_PREFIX)[-1:]
-    after = merged[0][len(MERGED_PREFIX):][:12] if merged else ""
-    batches = {name[len(BATCH_PREFIX):][:12]: name for name in stage.complete_dirs(spark, log_dir, BATCH_PREFIX)}
-    names = merged + [name for batch_id, name in sorted(batches.items()) if batch_id > after]
-    return [posixpath.join(log_dir, name) for name in names]
+
+def _new_folder(log_dir: str, first: int, last: int) -> LogFolder:
+    name = f"{FOLDER_PREFIX}{first:012d}-{last:012d}-{uuid.uuid4().hex[:8]}"
+    return LogFolder(first, last, posixpath.join(log_dir, name))
+
+
+def log_folders(spark: SparkSession, log_dir: str) -> list[LogFolder]:
+    """Completely written folders that together hold every batch once, the widest where there is a choice."""
+    names = (name.split("-") for name in stage.complete_dirs(spark, log_dir, FOLDER_PREFIX))
+    folders = sorted((LogFolder(int(first), int(last), posixpath.join(log_dir, "-".join((kind, first, last, unique))))
+                      for kind, first, last, unique in names), key=lambda f: (f.first, -f.last))
+    chosen: list[LogFolder] = []
+    for folder in folders:
+        if not chosen or folder.first > chosen[-1].last:
+            chosen.append(folder)
+    return chosen
+
+
+def write_batch(partials: DataFrame, batch_id: int, log_dir: str) -> LogFolder | None:
+    """Write one micro-batch's partial figures, once per batch id; returns the new folder."""
+    if any(f.first <= batch_id <= f.last for f in log_folders(partials.sparkSession, log_dir)):
+        return None
+    folder = _new_folder(log_dir, batch_id, batch_id)
+    partials.write.mode("errorifexists").parquet(folder.path)
+    return folder
 
 
 def read_log(spark: SparkSession, log_dir: str, keys: list[str], merge: list[Column],
-             schema: T.StructType) -> DataFrame:
-    """The figures of every key over all batches."""
-    folders = _log_folders(spark, log_dir)
+             schema: T.StructType, folders: list[LogFolder] | None = None) -> DataFrame:
+    """The figures of every key over all batches, or over those of some folders."""
+    folders = log_folders(spark, log_dir) if folders is None else folders
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders).groupBy(*keys).agg(*merge)
+    return spark.read.schema(schema).parquet(*(f.path for f in folders)).groupBy(*keys).agg(*merge)
 
 
 def merge_log(spark: SparkSession, log_dir: str, batch_id: int, keys: list[str], merge: list[Column],
-              schema: T.StructType) -> None:
-    """Put the figures of all batches up to ``batch_id`` into one folder, which readers then prefer."""
-    path = posixpath.join(log_dir, f"{MERGED_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-    read_log(spark, log_dir, keys, merge, schema).write.mode("errorifexists").parquet(path)
+              schema: T.StructType) -> tuple[list[LogFolder], list[LogFolder]]:
+    """Merge folders of equal size that ``batch_id`` has completed: eight batches, then 64, and so on.
+
+    So a figure is rewritten once for each size, not with every merge, and readers
+    find at most seven folders of a size.  A merge that stops part way leaves a folder
+    without commit marker, which nobody reads.  Returns new and replaced folders.
+    """
+    made, replaced, size = [], [], FAN_IN
+    while (batch_id + 1) % size == 0:
+        first = batch_id + 1 - size
+        parts = [f for f in log_folders(spark, log_dir) if first <= f.first and f.last <= batch_id]
+        if len(parts) > 1:
+            folder = _new_folder(log_dir, first, batch_id)
+            read_log(spark, log_dir, keys, merge, schema, parts).write.mode("errorifexists").parquet(folder.path)
+            made.append(folder)
+            replaced += parts
+        size *= FAN_IN
+    return made, replaced
+
+
+class _OwnFolders:
+    """Folders that one run of a stream has written, to remove them some time after they were replaced."""
+
+    def __init__(self, keep_seconds: float):
+        self.keep_seconds = keep_seconds
+        self.written: set[LogFolder] = set()
+        self.replaced: list[tuple[float, LogFolder]] = []
+
+    def replace(self, made: list[LogFolder], replaced: list[LogFolder]) -> None:
+        self.written |= set(made)
+        self.replaced += [(time.monotonic(), f) for f in replaced if f in self.written]
+
+    def remove_old(self, spark: SparkSession) -> None:
+        while self.replaced and time.monotonic() - self.replaced[0][0] >= self.keep_seconds:
+            _, folder = self.replaced.pop(0)
+            self.written.discard(folder)
+            stage.remove_dir(spark, folder.path)
 
 
 def start_keyed_stream(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
                        keys: list[str], aggs: list[Column], merge: list[Column], schema: T.StructType,
                        prepare=None, available_now: bool = True, interval: str = "1 minute",
-                       max_files_per_trigger: int | None = None, merge_every: int = 100) -> StreamingQuery:
-    """Aggregate each micro-batch of clean arriving lines by key into a log of partial figures."""
+                       max_files_per_trigger: int | None = None, keep_seconds: float = KEEP_SECONDS) -> StreamingQuery:
+    """Aggregate each micro-batch of clean arriving lines by key into a log of partial figures.
+
+    Folders that this run wrote are removed ``keep_seconds`` after they were merged
+    into another one; those of earlier runs are left alone.
+    """
     lines = clean_lines(read_export_stream(spark, landing_dir, max_files_per_trigger))
     if prepare is not None:
         lines = prepare(lines)
 
+    own = _OwnFolders(keep_seconds)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy(*keys).agg(*aggs), batch_id, log_dir)
-        if (batch_id + 1) % merge_every == 0:
-            merge_log(batch.sparkSession, log_dir, batch_id, keys, merge, schema)
+        folder = write_batch(batch.groupBy(*keys).agg(*aggs), batch_id, log_dir)
+        own.replace([folder] if folder else [], [])
+        own.replace(*merge_log(batch.sparkSession, log_dir, batch_id, keys, merge, schema))
+        own.remove_old(batch.sparkSession)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
