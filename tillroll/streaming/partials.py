@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.scalars import hour_between
 from tillroll.operators.features import MORNING, NIGHT, features_from_aggregates
@@ -21,6 +22,13 @@ PRODUCT_KEYS = ["stock_code", "invoice_no"]
 BASKET_KEYS = ["invoice_no", "item"]
 
 
+CUSTOMER_PARTIALS_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("invoice_no", T.StringType()),
+    T.StructField("last_ts", T.TimestampNTZType()), T.StructField("amount", T.DecimalType(38, 4)),
+    T.StructField("lines", T.LongType()), T.StructField("morning_lines", T.LongType()),
+    T.StructField("night_lines", T.LongType())])
+
+
 def customer_invoice_aggs() -> list[Column]:
     return [F.max("invoice_ts").alias("last_ts"),
             F.sum("total_amount").alias("amount"),
@@ -37,16 +45,23 @@ def customer_invoice_merge() -> list[Column]:
             F.sum("night_lines").alias("night_lines")]
 
 
-def features_from_partials(partials: DataFrame) -> DataFrame:
-    """Customer features from per-invoice partials (same as a batch run)."""
-    per_customer = partials.groupBy("customer_id").agg(
+def customer_figures(partials: DataFrame, *keys: str) -> DataFrame:
+    """One row for each customer (and ``keys``), which features derive from.
+
+    An invoice may have several rows of partial figures.
+    """
+    return partials.groupBy(*keys, "customer_id").agg(
         F.max("last_ts").alias("last_purchase_ts"),
-        F.count(F.lit(1)).alias("frequency"),
+        F.count_distinct("invoice_no").alias("frequency"),
         F.sum("amount").alias("monetary_dec"),
         F.sum("morning_lines").alias("morning_lines"),
         F.sum("night_lines").alias("night_lines"),
         F.sum("lines").alias("total_lines"))
-    return features_from_aggregates(per_customer)
+
+
+def features_from_partials(partials: DataFrame) -> DataFrame:
+    """Customer features from per-invoice partials (same as a batch run)."""
+    return features_from_aggregates(customer_figures(partials))
 
 
 def product_invoice_aggs() -> list[Column]:

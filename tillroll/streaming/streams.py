@@ -175,12 +175,6 @@ def start_keyed_stream(spark: SparkSession, landing_dir: str, log_dir: str, chec
 
 
 # ------------------------------------------------------------------ the maintained tables
-CUSTOMER_PARTIALS_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()), T.StructField("invoice_no", T.StringType()),
-    T.StructField("last_ts", T.TimestampNTZType()), T.StructField("amount", T.DecimalType(38, 4)),
-    T.StructField("lines", T.LongType()), T.StructField("morning_lines", T.LongType()),
-    T.StructField("night_lines", T.LongType())])
-
 PRODUCT_PARTIALS_SCHEMA = T.StructType([
     T.StructField("stock_code", T.StringType()), T.StructField("invoice_no", T.StringType()),
     T.StructField("quantity", T.LongType()), T.StructField("lines", T.LongType())])
@@ -195,7 +189,7 @@ def start_customer_stream(spark: SparkSession, landing_dir: str, out_dir: str, *
     return start_keyed_stream(spark, landing_dir, posixpath.join(out_dir, "log"),
                               posixpath.join(out_dir, "checkpoint"), PT.CUSTOMER_KEYS,
                               PT.customer_invoice_aggs(), PT.customer_invoice_merge(),
-                              CUSTOMER_PARTIALS_SCHEMA, **kw)
+                              PT.CUSTOMER_PARTIALS_SCHEMA, **kw)
 
 
 def start_product_stream(spark: SparkSession, landing_dir: str, out_dir: str, **kw) -> StreamingQuery:
@@ -220,7 +214,7 @@ def start_basket_stream(spark: SparkSession, landing_dir: str, out_dir: str, **k
 def customer_rfm_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Recency, frequency and monetary from the maintained customer partials."""
     parts = read_log(spark, posixpath.join(out_dir, "log"), PT.CUSTOMER_KEYS,
-                     PT.customer_invoice_merge(), CUSTOMER_PARTIALS_SCHEMA)
+                     PT.customer_invoice_merge(), PT.CUSTOMER_PARTIALS_SCHEMA)
     return PT.features_from_partials(parts).select("customer_id", "recency", "frequency", "monetary")
 
 
