@@ -40,3 +40,28 @@ def test_sending_again_changes_nothing(spark):
     again = [(a, b, night[1]) for a, b, _ in once]
     table = spark.createDataFrame(once + again, "invoice_no string, description string, ingested_at timestamp")
     assert sorted(map(tuple, V.drop_resent_lines(table).collect()), key=str) == sorted(once, key=str)
+
+
+def test_a_large_account_is_spread_over_tasks(spark):
+    """One customer with nearly all invoices, many of them at the same time."""
+    import random
+    import statistics
+
+    pick = random.Random(6)
+    start = dt.datetime(2022, 1, 1)
+    times = {1: [start + dt.timedelta(minutes=pick.choice([5, 5, pick.randrange(400_000)])) for _ in range(3000)],
+             2: [start, start, start + dt.timedelta(days=3)], 3: [start]}
+    rows = [(customer, f"{customer}-{i}", at) for customer, own in times.items() for i, at in enumerate(own)]
+    clean = spark.createDataFrame(rows, "customer_id long, invoice_no string, invoice_ts timestamp_ntz")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        stretches = V._in_stretches(clean, "invoice_ts", "invoice_no").groupBy("customer_id", "stretch").count().collect()
+        got = {r.customer_id: (r.n_invoices, r.median_days) for r in V.repeat_interval_profile(clean).collect()}
+    finally:
+        spark.conf.set(setting, "true")
+    assert max(r["count"] for r in stretches) < 1000
+    for customer, own in times.items():
+        own.sort()
+        gaps = [(b - a) / dt.timedelta(days=1) for a, b in zip(own, own[1:])]
+        assert got[customer] == (len(own), pytest.approx(statistics.median(gaps)) if gaps else None)

@@ -76,6 +76,30 @@ def test_kmeans_recovers_planted_groups(spark):
     assert all(r["n"] == 1 for r in groups)
 
 
+def test_all_starts_move_as_a_plain_version_does(spark):
+    """Made-up points in five uneven heaps; a far one must become a cluster of its own."""
+    import numpy as np
+
+    from tillroll.operators import kmeans
+
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(c, 1, (n, 2)) for c, n in ((0, 500), (6, 300), (-7, 90), (12, 60))] + [[[400.0, 400.0]]])
+    points = spark.createDataFrame(x.tolist(), "a double, b double")
+    first = kmeans._draw_centres(points, None, 6, 1)
+    centres = kmeans._draw_centres(points.repartition(7), first, 6, 1)
+    assert np.array_equal(first, kmeans._draw_centres(points.repartition(5), None, 6, 1))
+    moved, cost = kmeans._move_centres(points, centres)
+    for s in range(6):
+        distance = ((x[:, None] - centres[s]) ** 2).sum(axis=2)
+        nearest = distance.argmin(axis=1)
+        assert cost[s] == pytest.approx(distance.min(axis=1).sum())
+        assert moved[s] == pytest.approx(np.array([x[nearest == c].mean(axis=0) for c in range(2)]))
+    found, _ = kmeans.fit_starts(points, ["a", "b"], 3, 6, 1, 300)
+    assert [400.0, 400.0] in found
+    same, cost = kmeans.fit_starts(spark.createDataFrame([(1.0, 2.0)] * 4, "a double, b double"), ["a", "b"], 3, 2, 1, 300)
+    assert same == [[1.0, 2.0]] * 3 and cost == 0
+
+
 def test_names_by_cluster_id(spark):
     assigned = spark.createDataFrame([(1, 0), (2, 2), (3, 2), (4, 3)], "customer_id int, cluster int")
     got = {r["cluster"]: r["segment"] for r in S.name_segments_by_id(assigned).collect()}

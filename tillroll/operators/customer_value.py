@@ -64,11 +64,57 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
         (n_active / F.col("n_customers")).alias("retention"))
 
 
+def _in_stretches(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows in order of customer and ``order``, cut into a ``stretch`` for each task.
+
+    An account of any size is spread over as many stretches as its rows need.
+    """
+    return cut_lineage(rows.repartitionByRange("customer_id", *order).withColumn("stretch", F.spark_partition_id()))
+
+
+def _earlier_stretches():
+    return Window.partitionBy("customer_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def purchase_gaps(clean: DataFrame) -> DataFrame:
+    """The time of each customer's invoices and the ``gap`` in microseconds since the one before, null for the first.
+
+    Each stretch of invoices begins where the customer's stretch before it ended.
+    """
+    invoices = _in_stretches(clean.groupBy("customer_id", "invoice_no").agg(F.min("invoice_ts").alias("at")), "at", "invoice_no")
+    carried = (invoices.groupBy("customer_id", "stretch").agg(F.max("at").alias("last"))
+               .select("customer_id", "stretch", F.max("last").over(_earlier_stretches()).alias("carried"))
+               .filter("carried IS NOT NULL"))  # at most one for each stretch
+    inside = Window.partitionBy("customer_id", "stretch").orderBy("at", "invoice_no")
+    micros = lambda ts: F.unix_micros(ts.cast("timestamp"))
+    return (invoices.withColumn("before", F.lag("at").over(inside))
+            .join(F.broadcast(carried), ["customer_id", "stretch"], "left")
+            .select("customer_id", "at", (micros(F.col("at")) - micros(F.coalesce("before", "carried"))).alias("gap")))
+
+
+def median_by_customer(values: DataFrame, column: str) -> DataFrame:
+    """The median of ``column`` for each customer, by counting up to the middle.
+
+    Equal values are counted before they are put in order, and a stretch only has to
+    know how many values lie before it.
+    """
+    counted = _in_stretches(values.filter(F.col(column).isNotNull()).groupBy("customer_id", column)
+                            .agg(F.count(F.lit(1)).alias("n")), column)
+    stretches = (counted.groupBy("customer_id", "stretch").agg(F.sum("n").alias("inside"))
+                 .select("customer_id", "stretch", F.coalesce(F.sum("inside").over(_earlier_stretches()), F.lit(0)).alias("earlier"),
+                         F.sum("inside").over(Window.partitionBy("customer_id")).alias("total")))
+    up_to = Window.partitionBy("customer_id", "stretch").orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.col("earlier") + F.col("up_to")
+    holds = lambda place: ((place >= end - F.col("n")) & (place < end)).cast("int")
+    middles = holds(F.floor((F.col("total") - 1) / 2)) + holds(F.floor(F.col("total") / 2))
+    return (counted.withColumn("up_to", F.sum("n").over(up_to)).join(stretches, ["customer_id", "stretch"])
+            .withColumn("middles", middles).filter("middles > 0")
+            .groupBy("customer_id").agg((F.sum(F.col(column) * F.col("middles")) / 2).alias("median")))
+
+
 def repeat_interval_profile(clean: DataFrame) -> DataFrame:
     """Invoices of each customer and the median days between one and the next."""
-    invoices = clean.groupBy("customer_id", "invoice_no").agg(F.min("invoice_ts").alias("at"))
-    before = F.lag("at").over(Window.partitionBy("customer_id").orderBy("at"))
-    micros = lambda ts: F.unix_micros(F.col(ts).cast("timestamp"))
-    gaps = invoices.withColumn("before", before).withColumn("days", (micros("at") - micros("before")) / DAY_MICROS)
-    return gaps.groupBy("customer_id").agg(F.count("invoice_no").alias("n_invoices"),
-                                           F.median("days").alias("median_days"))
+    gaps = cut_lineage(purchase_gaps(clean))
+    return (gaps.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_invoices"))
+            .join(median_by_customer(gaps, "gap"), "customer_id", "left")
+            .select("customer_id", "n_invoices", (F.col("median") / DAY_MICROS).alias("median_days")))

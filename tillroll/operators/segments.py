@@ -10,15 +10,12 @@ is the proven bound that lets them be broadcast into per-customer joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import round_even
+from tillroll.operators.kmeans import fit_starts
 from tillroll.session import cut_lineage
 
 RFM = ("recency", "frequency", "monetary")
@@ -89,31 +86,12 @@ def stable_centres(scaled: DataFrame, centres: Sequence[Sequence[float]],
 
 
 def kmeans_fit(scaled: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10,
-               max_iter: int = 300, cols: Sequence[str] = Z_COLS,
-               parallel_fits: int = 4) -> tuple[list[list[float]], float]:
-    """Euclidean k-means: ``restarts`` MLlib fits (seeds ``seed``,
-    ``seed + 1``, ...), keeping the one with the least total squared distance.
+               max_iter: int = 300, cols: Sequence[str] = Z_COLS) -> tuple[list[list[float]], float]:
+    """Euclidean k-means from ``restarts`` starts, keeping the one with the least total squared distance.
 
     Returns the kept centres, refined to a stable assignment, and their cost.
-    The restarts are independent Spark jobs over one cached feature table, so
-    a few run at the same time.
     """
-    features = (VectorAssembler(inputCols=list(cols), outputCol="features")
-                .transform(scaled.select(*cols))
-                .select("features")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    features.count()
-
-    def fit(s: int):
-        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(features)
-        return model.summary.trainingCost, s, [list(map(float, c)) for c in model.clusterCenters()]
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, restarts))) as pool:
-            results = list(pool.map(fit, [seed + i for i in range(restarts)]))
-    finally:
-        features.unpersist()
-    cost, _, centres = min(results, key=lambda r: (r[0], r[1]))
+    centres, cost = fit_starts(scaled, cols, k, restarts, seed, max_iter)
     return stable_centres(scaled, centres, cols), cost
 
 

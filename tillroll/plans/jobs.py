@@ -146,6 +146,7 @@ def rules_and_segments_job(spark: SparkSession, stage_dir: str, raw: DataFrame |
     baskets = B.build_baskets(clean).persist(StorageLevel.MEMORY_AND_DISK)
     n = baskets.count()
     itemsets = B.frequent_itemsets(baskets, min_support, n_baskets=n)
+    baskets.unpersist()
     stage.save_version(itemsets, _table(stage_dir, FREQUENT_ITEMSETS), writer=csv_io.write_stage_csv)
     rules = B.association_rules(itemsets, n, min_confidence)
     report = _save_parquet(B.rule_report(rules, 5), stage_dir, RULE_REPORT)
@@ -160,8 +161,6 @@ def rules_and_segments_job(spark: SparkSession, stage_dir: str, raw: DataFrame |
     summary = _save_parquet(S.segment_summary(named), stage_dir, SEGMENT_SUMMARY)
     _show("segments", summary.orderBy("cluster"))
     segments = named.select(*features.FEATURE_COLUMNS, "cluster", "segment")
-    itemsets.unpersist()
-    baskets.unpersist()
     return _save_parquet(segments, stage_dir, CUSTOMER_SEGMENTS, source)
 
 
