@@ -37,7 +37,8 @@ def test_worked_example_of_features_products_and_label(spark):
 @pytest.mark.parametrize("report, sql", [
     (jobs.repurchase_history_query, line_reports.REPURCHASE_HISTORY_SQL),
     (basket_reports.rule_lift_by_category, basket_reports.RULE_LIFT_BY_CATEGORY_SQL),
-    (basket_reports.similar_products, basket_reports.SIMILAR_PRODUCTS_SQL)])
+    (basket_reports.similar_products, basket_reports.SIMILAR_PRODUCTS_SQL),
+    (basket_reports.follow_up_purchases, basket_reports.FOLLOW_UP_PURCHASES_SQL)])
 def test_reports_equal_their_sql(spark, small_dir, odd_dir, report, sql):
     for data_dir in (small_dir, odd_dir):
         assert_same(report(spark, data_dir), data_dir, sql)

@@ -16,7 +16,9 @@ from tillroll.plans import customer_value_reports as R
     (R.drop_resent_lines, R.DROP_RESENT_LINES_SQL),
     (R.net_customer_value, R.NET_CUSTOMER_VALUE_SQL),
     (R.repeat_interval_profile, R.REPEAT_INTERVAL_PROFILE_SQL),
-    (R.cohort_retention, R.COHORT_RETENTION_SQL)])
+    (R.cohort_retention, R.COHORT_RETENTION_SQL),
+    (R.second_purchase_curve, R.SECOND_PURCHASE_CURVE_SQL),
+    (R.monthly_sales, R.MONTHLY_SALES_SQL)])
 def test_reports_equal_their_sql(spark, small_dir, odd_dir, report, sql):
     for data_dir in (small_dir, odd_dir):
         assert_same(report(spark, data_dir), data_dir, sql)

@@ -58,6 +58,32 @@ def similar_items(incidence: DataFrame, top: int = 10) -> DataFrame:
             .filter(F.col("rank") <= top).select("item", "rank", "similar", "similarity"))
 
 
+def follow_ups(lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.1) -> DataFrame:
+    """Items that customers first buy some time after another one.
+
+    Only items of enough customers can be part of a pair.  There are at most
+    1 / ``min_support`` times as many as a mean customer has items, whatever the
+    number of customers, so their table is broadcast and pairs are counted before
+    the shuffle.
+    """
+    firsts = cut_lineage(lines.filter(F.col("description").isNotNull())
+                         .groupBy("customer_id", F.col("description").alias("item")).agg(F.min("invoice_ts").alias("at")))
+    customers = firsts.select("customer_id").distinct().count()
+    least = min_count(min_support, customers)
+    items = cut_lineage(firsts.groupBy("item").agg(F.count(F.lit(1)).alias("buyers")).filter(F.col("buyers") >= least)
+                        .withColumn("id", F.monotonically_increasing_id()))
+    times = cut_lineage(firsts.join(F.broadcast(items), "item").select("customer_id", "id", "at"))
+    later = times.select("customer_id", F.col("id").alias("next_id"), F.col("at").alias("next_at"))
+    pairs = (times.join(later, "customer_id").filter("at < next_at")
+             .groupBy("id", "next_id").agg(F.count(F.lit(1)).alias("n_customers")).filter(F.col("n_customers") >= least))
+    following = items.select(F.col("id").alias("next_id"), F.col("item").alias("next_item"), F.col("buyers").alias("next_buyers"))
+    confidence = F.col("n_customers") / F.col("buyers")
+    return (pairs.join(F.broadcast(items), "id").join(F.broadcast(following), "next_id")
+            .filter(confidence >= min_confidence)
+            .select("item", "next_item", "n_customers", (F.col("n_customers") / F.lit(customers)).alias("support"),
+                    confidence.alias("confidence"), (confidence * customers / F.col("next_buyers")).alias("lift")))
+
+
 def min_count(min_support: float, n_baskets: int) -> int:
     """Least basket count c with c / N >= min_support, computed exactly.
 
@@ -245,3 +271,20 @@ def recommend_from_rules(rules: DataFrame, bought: DataFrame, n: int = 3) -> Dat
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("lift"), F.asc("item"))
     ranked = best.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.filter(F.col("rank") <= n).select("customer_id", "rank", "item", "score", "lift")
+
+
+def best_sellers_not_bought(incidence: DataFrame, bought: DataFrame, n: int = 3) -> DataFrame:
+    """For each customer in ``bought``, the ``n`` items in the most baskets among those they lack.
+
+    Items are numbered from the best seller on.  If a customer's items have the
+    numbers b1 < b2 < ..., then b_i - i items before b_i are missing; so the j-th
+    missing item has the number j plus the items with b_i - i < j, and no customer
+    has to meet the whole assortment.
+    """
+    sold = incidence.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+    numbered = cut_lineage(sold.select("item", F.row_number().over(Window.orderBy(F.desc("baskets"), "item")).alias("number")))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("number"))
+    before = bought.join(numbered, "item").select("customer_id", (F.col("number") - place).alias("missing"))
+    free = before.groupBy("customer_id").agg(*[(F.count_if(F.col("missing") < j) + j).alias(str(j)) for j in range(1, n + 1)])
+    return (free.unpivot("customer_id", [str(j) for j in range(1, n + 1)], "rank", "number").join(numbered, "number")
+            .select("customer_id", F.col("rank").cast("int").alias("rank"), "item"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.scalars import whole_days
 from tillroll.session import cut_lineage
 
 DAY_MICROS = 86_400_000_000
@@ -118,3 +119,49 @@ def repeat_interval_profile(clean: DataFrame) -> DataFrame:
     return (gaps.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_invoices"))
             .join(median_by_customer(gaps, "gap"), "customer_id", "left")
             .select("customer_id", "n_invoices", (F.col("median") / DAY_MICROS).alias("median_days")))
+
+
+def second_purchase_curve(clean: DataFrame) -> DataFrame:
+    """By days since the first invoice, the share of new customers expected to have ordered again.
+
+    Customers with one invoice count for as long as they have been watched: until
+    the latest time of the data (the Kaplan-Meier estimate).  The last windows run
+    over a row for each day.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("at", "invoice_no")
+    invoices = clean.groupBy("customer_id", "invoice_no").agg(F.min("invoice_ts").alias("at"))
+    first_two = invoices.withColumn("place", F.row_number().over(in_order)).filter("place <= 2")
+    latest = clean.agg(F.max("invoice_ts")).scalar()
+    waits = (first_two.groupBy("customer_id").agg(F.min("at").alias("first"), F.max("at").alias("second"),
+                                                  (F.count(F.lit(1)) - 1).alias("returned"))
+             .select("returned", whole_days("first", F.when(F.col("returned") == 1, F.col("second")).otherwise(latest))
+                     .cast("int").alias("day")))
+    ended = cut_lineage(waits.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.sum("returned").alias("n_returned")))
+    days = ended.agg(F.max("day").alias("last")).filter("last IS NOT NULL").select(
+        F.explode(F.sequence(F.lit(0), "last")).alias("day"))
+    n, n_returned = (F.coalesce(c, F.lit(0)) for c in ("n", "n_returned"))
+    from_here = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    up_to_here = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = days.join(ended, "day", "left").select(
+        "day", F.sum(n).over(from_here).alias("n_at_risk"), n_returned.alias("n_returned"))
+    stayed_away = F.product(1 - F.col("n_returned") / F.col("n_at_risk")).over(up_to_here)
+    return at_risk.withColumn("share_returned", 1 - stayed_away)
+
+
+def monthly_sales(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sales, invoices and buyers per month: in total, by country, by category and by both.
+
+    Lines first shrink to a row for each invoice, buyer and category, from which all
+    four levels are counted.  Lines of products that the catalogue lacks are in the
+    null category.
+    """
+    categories = catalog.groupBy("stock_code").agg(F.min("category").alias("category"))
+    month = F.trunc(F.col("invoice_ts").cast("date"), "month").alias("month")
+    parts = (clean.join(categories, "stock_code", "left")
+             .groupBy(month, "country", "category", "invoice_no", "customer_id").agg(F.sum("total_amount").alias("amount")))
+    levels = [["month"], ["month", "country"], ["month", "category"], ["month", "country", "category"]]
+    counted = parts.groupingSets(levels, "month", "country", "category").agg(
+        F.grouping_id().alias("id"), F.sum("amount").cast("decimal(38,4)").alias("sales"),
+        F.count_distinct("invoice_no").alias("n_invoices"), F.count_distinct("customer_id").alias("n_customers"))
+    level = F.element_at(F.array(*map(F.lit, ("country_category", "country", "category", "total"))), F.col("id").cast("int") + 1)
+    return counted.select(level.alias("level"), "month", "country", "category", "sales", "n_invoices", "n_customers")

@@ -204,6 +204,37 @@ def monthly_history(lines: DataFrame, horizon_days: int = 30) -> DataFrame:
         F.coalesce(F.col("next_ts") < at + horizon, F.lit(False)).cast("int").alias("label"))
 
 
+def delivery_history(lines: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary of every customer as known after each delivery of lines.
+
+    A delivery is what was loaded on one UTC day.  Lines shrink to a row for each
+    customer and delivery that brings them something; running totals over those hold
+    until the customer's next one.  Every delivery moves everybody's recency, so the
+    result has a row for each customer and later delivery.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86_400).cast("int")).alias("delivered_on")
+    invoices = lines.groupBy("customer_id", "invoice_no", day).agg(
+        F.max("invoice_ts").alias("last_ts"), F.sum("total_amount").alias("amount"))
+    begun = F.min("delivered_on").over(Window.partitionBy("customer_id", "invoice_no"))
+    brought = cut_lineage(
+        invoices.withColumn("invoices", (F.col("delivered_on") == begun).cast("long"))
+        .groupBy("customer_id", "delivered_on")
+        .agg(F.max("last_ts").alias("last_ts"), F.sum("amount").alias("amount"), F.sum("invoices").alias("invoices")))
+    in_order = Window.orderBy("delivered_on")  # over a row for each delivery
+    deliveries = cut_lineage(brought.groupBy("delivered_on").agg(F.max("last_ts").alias("latest")).select(
+        "delivered_on", F.row_number().over(in_order).alias("delivery"),
+        (F.max("latest").over(in_order) + F.expr("INTERVAL 1 DAY")).alias("reference_ts")))
+    by_delivery = Window.partitionBy("customer_id").orderBy("delivery")
+    so_far = by_delivery.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("delivery").over(by_delivery) - 1, deliveries.agg(F.max("delivery")).scalar())
+    known = brought.join(F.broadcast(deliveries.select("delivered_on", "delivery")), "delivered_on").select(
+        "customer_id", F.max("last_ts").over(so_far).alias("last_ts"), F.sum("amount").over(so_far).alias("amount"),
+        F.sum("invoices").over(so_far).alias("frequency"), F.sequence("delivery", until).alias("held"))
+    return (known.withColumn("delivery", F.explode("held")).join(F.broadcast(deliveries), "delivery")
+            .select("delivered_on", "customer_id", whole_days("last_ts", "reference_ts").alias("recency"), "frequency",
+                    F.col("amount").cast("double").alias("monetary")))
+
+
 SKETCH_BITS = 14
 
 

@@ -24,11 +24,13 @@ Models
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
@@ -162,13 +164,13 @@ def _f1_from_counts(tp: Column, fp: Column, fn: Column) -> Column:
     return F.when(denom == 0, F.lit(0.0)).otherwise((2 * tp).cast("double") / denom)
 
 
-def binary_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """F1 of class 1: ``2TP / (2TP + FP + FN)``, 0 when undefined."""
+def binary_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+    """F1 of class 1: ``2TP / (2TP + FP + FN)``, 0 when undefined; one row for each value of ``by``."""
     y, p = F.col(label), F.col(prediction)
-    counts = scored.agg(F.count_if((y == 1) & (p == 1)).alias("tp"),
-                        F.count_if((y == 0) & (p == 1)).alias("fp"),
-                        F.count_if((y == 1) & (p == 0)).alias("fn"))
-    return counts.select(_f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"))
+    counts = scored.groupBy(*by).agg(F.count_if((y == 1) & (p == 1)).alias("tp"),
+                                      F.count_if((y == 0) & (p == 1)).alias("fp"),
+                                      F.count_if((y == 1) & (p == 0)).alias("fn"))
+    return counts.select(*by, _f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"))
 
 
 def confusion_matrix(scored: DataFrame, label: str = "label",
@@ -344,6 +346,39 @@ def fit_and_score(table: DataFrame, seed: int = 42, test_size: float = 0.2, fold
     return RepurchaseFit(cv, best, model, predictions, feature_importance(spark, model, best, inputs), prepared)
 
 
+def backtest(history: DataFrame, candidates: Sequence[str] = CANDIDATES, inputs: Sequence[str] = MODEL_INPUTS,
+             horizon_days: int = 30, seed: int = 42, parallel_fits: int = 8,
+             max_fit_rows: int = FIT_ROWS) -> DataFrame | None:
+    """Score the customers of each ``snapshot_date`` with models of what was known by then.
+
+    A model learns from the snapshots whose horizon had passed by that date; dates
+    without any are not scored, and without scored dates there is no table.  If all
+    labels learned from are equal, that label is the prediction.
+    Each model's scores are written before the next model takes its place.
+    """
+    rows = cut_lineage(with_feature_vector(history, inputs).select("snapshot_date", "customer_id", "label", "features"))
+    ones = {r[0]: (r[1], r[2]) for r in rows.groupBy("snapshot_date").agg(F.count(F.lit(1)), F.sum("label")).collect()}
+    known = {date: [d for d in ones if d + dt.timedelta(days=horizon_days) <= date] for date in sorted(ones)}
+
+    def run(task):
+        date, name = task
+        customers = rows.filter(F.col("snapshot_date") == F.lit(date))
+        n, positive = (sum(ones[d][i] for d in known[date]) for i in (0, 1))
+        if positive in (0, n):
+            only = int(positive > 0)
+            scored = customers.select("customer_id", F.col("label").cast("int"), F.lit(only).alias("prediction"),
+                                      F.lit(float(only)).alias("probability"))
+        else:
+            learned = rows.filter(F.col("snapshot_date").isin(known[date]))
+            scored = score(fit_model(name, learned, seed, max_fit_rows), customers)
+        return cut_lineage(scored.select(F.lit(date).alias("snapshot_date"), "customer_id", F.lit(name).alias("model"),
+                                         "label", "prediction", "probability"))
+
+    tasks = [(date, name) for date in known if known[date] for name in candidates]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, tasks)) if tasks else None
+
+
 def feature_importance(spark: SparkSession, model: Model, name: str,
                        inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Gini importance per input for a tree or forest (normalized to sum 1),

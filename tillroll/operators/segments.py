@@ -95,6 +95,56 @@ def kmeans_fit(scaled: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10
     return stable_centres(scaled, centres, cols), cost
 
 
+def fill_clusters(scaled: DataFrame, centres: Sequence[Sequence[float]],
+                  cols: Sequence[str] = Z_COLS) -> list[list[float]]:
+    """Stable centres of which none is without customers, if there are as many distinct points.
+
+    An empty cluster starts again at the customer farthest from its centre, which
+    lowers the total distance.
+    """
+    centres = [list(c) for c in centres]
+    while True:
+        held = {r["cluster"] for r in assign_segments(scaled, centres, cols).select("cluster").distinct().collect()}
+        empty = [i for i in range(len(centres)) if i not in held]
+        if not empty:
+            return centres
+        far = scaled.select(squared_distance(centres, nearest_centre(centres, cols), cols).alias("d2"), *cols)
+        farthest = far.agg(F.max(F.struct("d2", *cols)).alias("far")).first()["far"]
+        if farthest is None or farthest["d2"] == 0:
+            return centres
+        centres[empty[0]] = [farthest[c] for c in cols]
+        centres = stable_centres(scaled, centres, cols)
+
+
+def squared_distance(centres: Sequence[Sequence[float]], cluster: Column, cols: Sequence[str] = Z_COLS) -> Column:
+    """Squared distance to the centre whose index is ``cluster``."""
+    places = [F.get(F.array(*[F.lit(float(centre[i])) for centre in centres]), cluster) for i in range(len(cols))]
+    return sum(((F.col(c) - place) * (F.col(c) - place) for c, place in zip(cols, places)), F.lit(0.0))
+
+
+def silhouettes(assigned: DataFrame, cols: Sequence[str] = Z_COLS) -> DataFrame:
+    """Add ``silhouette``: how much nearer a customer is to its own cluster than to the next one.
+
+    Both are mean squared distances to the customers of a cluster.  These follow from
+    the cluster's mean and spread, so no two customers have to meet.  It is 0 for a
+    customer alone in its cluster or without another cluster.
+    """
+    rows = assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols],
+        sum((F.var_pop(c) for c in cols), F.lit(0.0)).alias("spread")).collect()
+    own, others = F.lit(None).cast("double"), []
+    for row in rows:
+        from_mean = sum(((F.col(c) - F.lit(row[c])) * (F.col(c) - F.lit(row[c])) for c in cols), F.lit(0.0))
+        mean_distance = from_mean + F.lit(row["spread"])
+        inside = F.col("cluster") == row["cluster"]
+        own = F.when(inside, mean_distance * row["n"] / (row["n"] - 1) if row["n"] > 1 else F.lit(None)).otherwise(own)
+        others.append(F.when(~inside, mean_distance))
+    nearest = F.array_min(F.array(*others))
+    larger = F.greatest(own, nearest)
+    value = F.when(own.isNotNull() & nearest.isNotNull() & (larger > 0), (nearest - own) / larger).otherwise(0.0)
+    return assigned.withColumn("silhouette", value)
+
+
 def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10,
                     max_iter: int = 300) -> DataFrame:
     """Fit k-means on the z-scores and add each customer's ``cluster``.
@@ -111,23 +161,25 @@ def segment_profile(assigned: DataFrame, cols: Sequence[str] = Z_COLS) -> DataFr
     return assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols])
 
 
-def name_segments(assigned: DataFrame) -> DataFrame:
+def name_segments(assigned: DataFrame, *by: str) -> DataFrame:
     """Business name per non-empty cluster, from mean raw recency and monetary.
 
+    With columns named in ``by``, the clusters of each of their values are named apart.
+
     The highest mean monetary is high value; of the rest, the highest mean
     recency is churn risk; the others are mid value.  Ties go to the lower id.
     The ranking runs over the k-row cluster table.
     """
-    means = assigned.groupBy("cluster").agg(F.avg("monetary").alias("mean_monetary"),
+    means = assigned.groupBy(*by, "cluster").agg(F.avg("monetary").alias("mean_monetary"),
                                            F.avg("recency").alias("mean_recency"))
-    by_value = Window.orderBy(F.desc("mean_monetary"), F.asc("cluster"))
+    by_value = Window.partitionBy(*by).orderBy(F.desc("mean_monetary"), F.asc("cluster"))
     ranked = means.withColumn("value_rank", F.row_number().over(by_value))
-    rest = Window.partitionBy(F.col("value_rank") == 1).orderBy(F.desc("mean_recency"), F.asc("cluster"))
+    rest = Window.partitionBy(*by, F.col("value_rank") == 1).orderBy(F.desc("mean_recency"), F.asc("cluster"))
     ranked = ranked.withColumn("recency_rank", F.row_number().over(rest))
     segment = (F.when(F.col("value_rank") == 1, F.lit(HIGH_VALUE))
                 .when(F.col("recency_rank") == 1, F.lit(CHURN_RISK))
                 .otherwise(F.lit(MID_VALUE)))
-    return ranked.select(F.col("cluster").cast("int").alias("cluster"), segment.alias("segment"))
+    return ranked.select(*by, F.col("cluster").cast("int").alias("cluster"), segment.alias("segment"))
 
 
 def name_segments_by_id(assigned: DataFrame, names: Sequence[str] = SEGMENT_NAMES) -> DataFrame:
@@ -146,6 +198,23 @@ def attach_segment_names(assigned: DataFrame, names: DataFrame) -> DataFrame:
     return assigned.join(F.broadcast(names), "cluster")
 
 
+def segments_at_dates(rows: DataFrame, date: str, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add ``segment`` to customers as known on several dates, each date taken by itself.
+
+    Figures are standardized and clusters named over the customers of one date.
+    ``rows`` is read three times: pass a materialized table.  There is one broadcast
+    row for each date, and one for each date and cluster.
+    """
+    stats = rows.groupBy(date).agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("sd")).alias(f"{c}_stats")
+                                     for c in RFM])
+    scaled = rows.join(F.broadcast(stats), date).withColumns({
+        f"{c}_z": F.when(F.col(f"{c}_stats.sd") == 0, F.lit(0.0))
+        .otherwise((F.col(c).cast("double") - F.col(f"{c}_stats.mean")) / F.col(f"{c}_stats.sd")) for c in RFM})
+    assigned = assign_segments(scaled, centres)
+    named = assigned.join(F.broadcast(name_segments(assigned, date)), [date, "cluster"])
+    return named.select(*rows.columns, "segment")
+
+
 def segment_summary(named: DataFrame) -> DataFrame:
     """Size and mean raw recency, frequency and spend per segment, rounded to
     1, 1 and 2 places (half to even)."""

@@ -47,8 +47,12 @@ def _mine(baskets: DataFrame, min_support: float) -> tuple[DataFrame, int]:
 
 def mined_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
                 min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    itemsets, n = mined_itemsets(spark, data_dir, min_support)
-    return B.association_rules(itemsets, n, min_confidence)
+    return rules_of_lines(clean_invoice_lines(spark, data_dir), min_support, min_confidence)
+
+
+def rules_of_lines(lines: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The rules between descriptions in the baskets of some clean lines."""
+    return B.association_rules(*_mine(B.build_baskets(lines), min_support), min_confidence)
 
 
 def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,18 +153,25 @@ def segment_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                                        MIN_SUPPORT, MIN_CONFIDENCE)
 
 
-def rule_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three products per customer from rules whose antecedent they bought.
+def bought_items(lines: DataFrame) -> DataFrame:
+    """What each customer has bought: the whole baskets of their invoices.
 
-    A customer has bought what is in the whole baskets of their invoices, also
-    the lines of others on an invoice that they share.  Customers meet baskets
-    through distinct (customer, invoice) pairs, not line by line.
+    That includes the lines of others on an invoice that they share.  Customers meet
+    baskets through distinct (customer, invoice) pairs, not line by line.
     """
-    lines = clean_invoice_lines(spark, data_dir)
     visits = lines.select("customer_id", "invoice_no").distinct()
-    bought = (visits.join(B.build_baskets(lines), "invoice_no")
-                    .select("customer_id", F.explode("items").alias("item")).distinct())
-    return B.recommend_from_rules(mined_rules(spark, data_dir), bought, 3)
+    return (visits.join(B.build_baskets(lines), "invoice_no")
+                  .select("customer_id", F.explode("items").alias("item")).distinct())
+
+
+def rule_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three products per customer from rules whose antecedent they bought."""
+    return B.recommend_from_rules(mined_rules(spark, data_dir), bought_items(clean_invoice_lines(spark, data_dir)), 3)
+
+
+def follow_up_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers go on to buy after another one."""
+    return B.follow_ups(clean_invoice_lines(spark, data_dir), MIN_SUPPORT, MIN_CONFIDENCE)
 
 
 # ---------------------------------------------------------------- SQL statements
@@ -346,3 +357,16 @@ ranked AS (
          row_number() OVER (PARTITION BY customer_id ORDER BY s.c DESC, s.l DESC, item) AS rnk
   FROM best)
 SELECT customer_id, CAST(rnk AS INTEGER) AS rank, item, score, lift FROM ranked WHERE rnk <= 3"""
+
+FOLLOW_UP_PURCHASES_SQL = f"""WITH {CLEAN_LINES_CTE},
+firsts AS (
+  SELECT customer_id, description AS item, min(invoice_ts) AS t FROM clean WHERE description IS NOT NULL GROUP BY ALL),
+total AS (SELECT count(DISTINCT customer_id) AS n FROM firsts),
+buyers AS (SELECT item, count(*) AS n FROM firsts GROUP BY item),
+pairs AS (
+  SELECT a.item, b.item AS next_item, count(*) AS n FROM firsts a JOIN firsts b ON a.customer_id = b.customer_id AND a.t < b.t
+  GROUP BY ALL)
+SELECT p.item, next_item, p.n AS n_customers, p.n / total.n AS support, p.n / x.n AS confidence,
+       p.n / x.n * total.n / y.n AS lift
+FROM pairs p, total, buyers x, buyers y
+WHERE x.item = p.item AND y.item = next_item AND 100 * p.n >= total.n AND 10 * p.n >= x.n"""

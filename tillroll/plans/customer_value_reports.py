@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import customer_value as V
 from tillroll.plans.line_reports import CLEAN_LINES_CTE, clean_invoice_lines
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.sources.tables import read_invoice_lines, read_stock_catalog
 
 
 def drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.cohort_retention(clean_invoice_lines(spark, data_dir))
 
 
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon new customers order a second time."""
+    return V.second_purchase_curve(clean_invoice_lines(spark, data_dir))
+
+
+def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, invoices and buyers per month, country and merchandise category."""
+    return V.monthly_sales(clean_invoice_lines(spark, data_dir), read_stock_catalog(spark, data_dir))
+
+
 DROP_RESENT_LINES_SQL = """WITH per_export AS (
   SELECT *, count(*) AS n FROM invoice_lines GROUP BY ALL),
 kept AS (
@@ -66,3 +76,28 @@ SELECT g.cohort AS cohort_month, CAST(g.i AS INTEGER) AS months_since, g.n AS n_
 FROM grid g LEFT JOIN (SELECT f.cohort, a.m FROM active a JOIN firsts f USING (customer_id)) a
   ON a.cohort = g.cohort AND date_diff('month', g.cohort, a.m) = g.i
 GROUP BY g.cohort, g.i, g.n"""
+
+SECOND_PURCHASE_CURVE_SQL = f"""WITH {CLEAN_LINES_CTE},
+invoices AS (SELECT customer_id, invoice_no, min(invoice_ts) AS t FROM clean GROUP BY ALL),
+firsts AS (SELECT customer_id, min(t, 2) AS t FROM invoices GROUP BY customer_id),
+waits AS (
+  SELECT len(t) = 2 AS returned,
+         (epoch_us(coalesce(t[2], (SELECT max(invoice_ts) FROM clean))) - epoch_us(t[1])) // 86400000000 AS d
+  FROM firsts),
+days AS (
+  SELECT r.i AS day, count(*) FILTER (WHERE d >= r.i) AS n_at_risk, count(*) FILTER (WHERE d = r.i AND returned) AS n_returned
+  FROM waits, range(0, 2000) r(i) GROUP BY r.i HAVING n_at_risk > 0)
+SELECT CAST(day AS INTEGER) AS day, n_at_risk, n_returned,
+       1 - product(1 - n_returned / n_at_risk) OVER (ORDER BY day) AS share_returned
+FROM days"""
+
+MONTHLY_SALES_SQL = f"""WITH {CLEAN_LINES_CTE},
+categories AS (SELECT stock_code, min(category) AS category FROM stock_catalog GROUP BY stock_code),
+tagged AS (
+  SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, country, category, total_amount, invoice_no, customer_id
+  FROM clean LEFT JOIN categories USING (stock_code))
+SELECT CASE GROUPING(country, category) WHEN 0 THEN 'country_category' WHEN 1 THEN 'country' WHEN 2 THEN 'category'
+       ELSE 'total' END AS level,
+       month, country, category, sum(total_amount) AS sales, count(DISTINCT invoice_no) AS n_invoices,
+       count(DISTINCT customer_id) AS n_customers
+FROM tagged GROUP BY GROUPING SETS ((month), (month, country), (month, category), (month, country, category))"""

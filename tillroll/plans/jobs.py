@@ -70,7 +70,7 @@ def _table(stage_dir: str, name: str) -> str:
     return posixpath.join(stage_dir, name)
 
 
-def _save_parquet(df: DataFrame, stage_dir: str, name: str, source: str | None = None) -> DataFrame:
+def save_table(df: DataFrame, stage_dir: str, name: str, source: str | None = None) -> DataFrame:
     spark = df.sparkSession
     return spark.read.parquet(stage.save_version(df, _table(stage_dir, name), source=source))
 
@@ -80,7 +80,7 @@ def _clean_version(spark: SparkSession, stage_dir: str) -> str | None:
     return stage.latest_complete_version(spark, _table(stage_dir, CLEAN_LINES))
 
 
-def _show(title: str, df: DataFrame) -> None:
+def show_report(title: str, df: DataFrame) -> None:
     """Print a report of a few rows for whoever runs the job."""
     lines = [" | ".join(map(str, r)) for r in df.collect()]
     print(f"{title} ({', '.join(df.columns)})", *lines, sep="\n  ", file=sys.stderr)
@@ -103,16 +103,16 @@ def customer_feature_job(spark: SparkSession, raw: DataFrame, stage_dir: str) ->
     Saves and shows the row counts of the three outputs and a three-line preview
     of the clean lines; returns the saved customer features.
     """
-    clean = _save_parquet(build_clean_lines(raw), stage_dir, CLEAN_LINES)
+    clean = save_table(build_clean_lines(raw), stage_dir, CLEAN_LINES)
     source = _clean_version(spark, stage_dir)
-    customers = _save_parquet(features.customer_features(clean), stage_dir, CUSTOMER_FEATURES, source)
-    products = _save_parquet(features.product_features(clean), stage_dir, PRODUCT_FEATURES, source)
+    customers = save_table(features.customer_features(clean), stage_dir, CUSTOMER_FEATURES, source)
+    products = save_table(features.product_features(clean), stage_dir, PRODUCT_FEATURES, source)
     counts = [("row_count", name, float(table.count())) for name, table in
               ((CLEAN_LINES, clean), (CUSTOMER_FEATURES, customers), (PRODUCT_FEATURES, products))]
-    _show("row counts", _save_parquet(spark.createDataFrame(counts, FIGURES_SCHEMA), stage_dir, ROW_COUNTS, source))
+    show_report("row counts", save_table(spark.createDataFrame(counts, FIGURES_SCHEMA), stage_dir, ROW_COUNTS, source))
     preview_cols = ["invoice_no", "customer_id", "quantity", "total_amount"]
     preview = clean.select(*preview_cols).orderBy(*preview_cols).limit(3)
-    _show("first clean lines", _save_parquet(preview, stage_dir, PREVIEW, source))
+    show_report("first clean lines", save_table(preview, stage_dir, PREVIEW, source))
     return customers
 
 
@@ -140,7 +140,7 @@ def rules_and_segments_job(spark: SparkSession, stage_dir: str, raw: DataFrame |
     clean = _clean_lines_stage(spark, stage_dir, raw)
     source = _clean_version(spark, stage_dir)
     saved = stage.latest_complete_version(spark, _table(stage_dir, CUSTOMER_FEATURES), source)
-    customers = spark.read.parquet(saved) if saved else _save_parquet(
+    customers = spark.read.parquet(saved) if saved else save_table(
         features.customer_features(clean), stage_dir, CUSTOMER_FEATURES, source)
 
     baskets = B.build_baskets(clean).persist(StorageLevel.MEMORY_AND_DISK)
@@ -149,19 +149,19 @@ def rules_and_segments_job(spark: SparkSession, stage_dir: str, raw: DataFrame |
     baskets.unpersist()
     stage.save_version(itemsets, _table(stage_dir, FREQUENT_ITEMSETS), writer=csv_io.write_stage_csv)
     rules = B.association_rules(itemsets, n, min_confidence)
-    report = _save_parquet(B.rule_report(rules, 5), stage_dir, RULE_REPORT)
-    _show("top rules", report.orderBy("rule_no"))
-    top = _save_parquet(B.top_itemsets(itemsets, 10), stage_dir, TOP_ITEMSETS)
-    _show("top itemsets", top.orderBy(F.desc("support")))
+    report = save_table(B.rule_report(rules, 5), stage_dir, RULE_REPORT)
+    show_report("top rules", report.orderBy("rule_no"))
+    top = save_table(B.top_itemsets(itemsets, 10), stage_dir, TOP_ITEMSETS)
+    show_report("top itemsets", top.orderBy(F.desc("support")))
 
     scaled = cut_lineage(S.standardize(customers))
     centres, _ = S.kmeans_fit(scaled, k=k, seed=seed, restarts=restarts)
     assigned = S.assign_segments(scaled, centres)
     named = S.attach_segment_names(assigned, S.name_segments(assigned))
-    summary = _save_parquet(S.segment_summary(named), stage_dir, SEGMENT_SUMMARY)
-    _show("segments", summary.orderBy("cluster"))
+    summary = save_table(S.segment_summary(named), stage_dir, SEGMENT_SUMMARY)
+    show_report("segments", summary.orderBy("cluster"))
     segments = named.select(*features.FEATURE_COLUMNS, "cluster", "segment")
-    return _save_parquet(segments, stage_dir, CUSTOMER_SEGMENTS, source)
+    return save_table(segments, stage_dir, CUSTOMER_SEGMENTS, source)
 
 
 # ------------------------------------------------------------------ stage 3
@@ -182,20 +182,20 @@ def repurchase_campaign_job(spark: SparkSession, stage_dir: str, campaign_rules:
     customers = cut_lineage(segments.join(P.repurchase_label(clean, horizon_days), "customer_id"))
 
     fit = P.fit_and_score(P.model_table(customers), seed=seed)
-    predictions = _save_parquet(fit.predictions, stage_dir, PREDICTIONS, source)
+    predictions = save_table(fit.predictions, stage_dir, PREDICTIONS, source)
     sizes = P.split_summary(fit.split)
     sizes = sizes.unpivot([], [F.col(c).cast("double").alias(c) for c in sizes.columns], "item", "value")
     figures = (_figures("split", sizes, "item", "value")
                .union(_figures("mean_f1", P.scores_frame(spark, fit.cv), "model", "mean_f1"))
                .union(_figures("confusion", P.confusion_matrix(predictions), "concat(label, '/', prediction)", "n"))
                .union(_figures("importance", fit.importance, "feature", "importance")))
-    _show(f"repurchase models, best: {fit.best}", _save_parquet(figures.coalesce(1), stage_dir, MODEL_FIGURES, source))
+    show_report(f"repurchase models, best: {fit.best}", save_table(figures.coalesce(1), stage_dir, MODEL_FIGURES, source))
 
     stats = P.segment_repurchase_stats(customers)
     strategies = S.segment_strategies(stats, campaign_rules)
     stage.save_version(strategies, _table(stage_dir, SEGMENT_STRATEGIES),
                        writer=csv_io.write_csv_with_bom)
-    _show("segment strategies", strategies.orderBy("cluster"))
+    show_report("segment strategies", strategies.orderBy("cluster"))
     return predictions
 
 
@@ -214,7 +214,7 @@ def stage_reports_job(spark: SparkSession, raw: DataFrame, campaign_rules: DataF
     row counts, split, mean F1 per model, confusion matrix and importances."""
     end_to_end_run(spark, raw, campaign_rules, stage_dir)
     paths = stage.require_tables(spark, stage_dir, [ROW_COUNTS, MODEL_FIGURES], _clean_version(spark, stage_dir))
-    return _save_parquet(spark.read.parquet(*paths.values()), stage_dir, STAGE_REPORTS)
+    return save_table(spark.read.parquet(*paths.values()), stage_dir, STAGE_REPORTS)
 
 
 # ------------------------------------------------------------------ looking ahead
@@ -230,12 +230,12 @@ def next_purchase_campaign_job(spark: SparkSession, history: DataFrame, current:
     learning = P.stratified_split(P.model_table(history), test_size=0, seed=seed)
     learning = cut_lineage(P.with_feature_vector(learning).select("customer_id", "label", "fold", "features"))
     cv = P.cross_validate(learning, seed=seed)
-    _show("mean F1 of next-purchase models", P.scores_frame(spark, cv).select("model", "mean_f1"))
+    show_report("mean F1 of next-purchase models", P.scores_frame(spark, cv).select("model", "mean_f1"))
     model = P.fit_model(P.best_candidate(cv), learning, seed)
     rows = P.with_feature_vector(S.one_hot_segments(current)).withColumn("label", F.lit(0))
     scored = P.score(model, rows).select("customer_id", "probability")
     campaigns = S.customer_campaigns(current, campaign_rules)
-    return _save_parquet(scored.join(campaigns, "customer_id")
+    return save_table(scored.join(campaigns, "customer_id")
                          .select("customer_id", "probability", "segment", "campaign"), stage_dir, SCORED_CUSTOMERS)
 
 
@@ -243,7 +243,7 @@ def repurchase_history_job(spark: SparkSession, raw: DataFrame, stage_dir: str,
                            horizon_days: int = 30) -> DataFrame:
     """Save each customer's features at every month start with their later purchase."""
     history = features.monthly_history(build_clean_lines(raw), horizon_days)
-    return _save_parquet(history, stage_dir, REPURCHASE_HISTORY)
+    return save_table(history, stage_dir, REPURCHASE_HISTORY)
 
 
 # ------------------------------------------------------------------ folders
