@@ -23,6 +23,7 @@ from tillroll.session import cut_lineage
 
 MORNING = (6, 12)
 NIGHT = (18, 24)
+ROWS_PER_TASK = 2_000_000
 
 
 def _anchor_exprs(last_ts: Column, horizon_days: int) -> list[Column]:
@@ -227,10 +228,14 @@ def delivery_history(lines: DataFrame) -> DataFrame:
     by_delivery = Window.partitionBy("customer_id").orderBy("delivery")
     so_far = by_delivery.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.lead("delivery").over(by_delivery) - 1, deliveries.agg(F.max("delivery")).scalar())
-    known = brought.join(F.broadcast(deliveries.select("delivered_on", "delivery")), "delivered_on").select(
+    known = cut_lineage(brought.join(F.broadcast(deliveries.select("delivered_on", "delivery")), "delivered_on").select(
         "customer_id", F.max("last_ts").over(so_far).alias("last_ts"), F.sum("amount").over(so_far).alias("amount"),
-        F.sum("invoices").over(so_far).alias("frequency"), F.sequence("delivery", until).alias("held"))
-    return (known.withColumn("delivery", F.explode("held")).join(F.broadcast(deliveries), "delivery")
+        F.sum("invoices").over(so_far).alias("frequency"), F.col("delivery").alias("since"), until.alias("until")))
+    # the few rows that hold for many deliveries are dealt by what they grow to
+    grown = known.agg(F.sum(F.col("until") - F.col("since") + 1)).first()[0] or 0
+    tasks = grown // ROWS_PER_TASK + lines.sparkSession.sparkContext.defaultParallelism
+    return (known.repartition(tasks, "customer_id", "since")
+            .withColumn("delivery", F.explode(F.sequence("since", "until"))).join(F.broadcast(deliveries), "delivery")
             .select("delivered_on", "customer_id", whole_days("last_ts", "reference_ts").alias("recency"), "frequency",
                     F.col("amount").cast("double").alias("monetary")))
 
