@@ -67,3 +67,13 @@ def test_a_large_account_is_spread_over_tasks(spark):
         own.sort()
         gaps = [(b - a) / dt.timedelta(days=1) for a, b in zip(own, own[1:])]
         assert got[customer] == (len(own), pytest.approx(statistics.median(gaps)) if gaps else None)
+
+
+def test_only_invoices_that_came_twice_are_compared(spark):
+    """Lines of other invoices stay where they are: only those of the last ten are shuffled whole."""
+    first, later = dt.datetime(2022, 1, 3), dt.datetime(2022, 1, 4)
+    rows = [(str(i), "mug", first) for i in range(3000)] + [(str(i), "mug", later) for i in range(2990, 3000)]
+    kept = V.drop_resent_lines(spark.createDataFrame(rows, "invoice_no string, description string, ingested_at timestamp"))
+    assert {tuple(r) for r in kept.collect()} == set(rows[:3000]) and kept.count() == 3000
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan.split("Aggregate")[0]

@@ -9,6 +9,7 @@ from tillroll.functions.scalars import whole_days
 from tillroll.session import cut_lineage
 
 DAY_MICROS = 86_400_000_000
+INVOICE_PLACES = 1 << 22
 
 
 def drop_resent_lines(lines: DataFrame) -> DataFrame:
@@ -17,11 +18,22 @@ def drop_resent_lines(lines: DataFrame) -> DataFrame:
     Lines that agree in all but their load time are alike.  An export may hold a
     line several times, so of each group as many stay as the one export with most
     of them holds, all with the earliest load time.
+
+    Invoices that came in a single export stay as they are, so only the lines of the
+    others are compared.  Those are told by a hash with a bounded number of values; a
+    single-export invoice that shares one is compared too, which changes nothing.
     """
+    place = F.pmod(F.xxhash64("invoice_no"), F.lit(INVOICE_PLACES))
+    times = lines.groupBy("invoice_no").agg(
+        F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"), F.count_if(F.col("ingested_at").isNull()).alias("untimed"))
+    again = F.broadcast(cut_lineage(times.filter("first < last OR untimed > 0").select(place.alias("__place")).distinct()))
+    placed = lines.withColumn("__place", place)
+
     same = [c for c in lines.columns if c != "ingested_at"]
-    in_export = lines.groupBy(*same, "ingested_at").agg(F.count(F.lit(1)).alias("__n"))
+    in_export = placed.join(again, "__place", "left_semi").groupBy(*same, "ingested_at").agg(F.count(F.lit(1)).alias("__n"))
     kept = in_export.groupBy(*same).agg(F.max("__n").alias("__n"), F.min("ingested_at").alias("ingested_at"))
-    return kept.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n")))).select(*lines.columns)
+    kept = kept.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    return placed.join(again, "__place", "left_anti").select(*lines.columns).unionByName(kept.select(*lines.columns))
 
 
 def net_customer_value(lines: DataFrame, clean: DataFrame, cancellations: DataFrame) -> DataFrame:
