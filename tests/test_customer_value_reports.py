@@ -77,3 +77,24 @@ def test_only_invoices_that_came_twice_are_compared(spark):
     assert {tuple(r) for r in kept.collect()} == set(rows[:3000]) and kept.count() == 3000
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan.split("Aggregate")[0]
+
+
+def test_monthly_sales_count_invoices_and_buyers_once_at_each_level(spark):
+    """An invoice over two countries, categories and buyers; no row is repeated to be counted at each level."""
+    at, other = dt.datetime(2022, 1, 3), dt.datetime(2022, 2, 1)
+    rows = [("1", "a", 7, "UK", at), ("1", "a", 7, "UK", at), ("1", "b", 7, "UK", at), ("1", "b", 8, "France", at),
+            ("2", "x", 7, "France", at), ("2", "a", 7, "France", other), (None, "a", 9, "UK", at)]
+    clean = spark.createDataFrame([(*row, Decimal(2)) for row in rows], "invoice_no string, stock_code string, "
+                                  "customer_id long, country string, invoice_ts timestamp_ntz, total_amount decimal(38,4)")
+    catalog = spark.createDataFrame([("a", "mugs"), ("b", "bags")], "stock_code string, category string")
+    for tasks in (None, 3):
+        sales = V.monthly_sales(clean, catalog, tasks)
+        assert "Expand" not in sales._jdf.queryExecution().optimizedPlan().toString().split("Window")[-1]
+        got = {(r.level, r.country, r.category): (r.sales, r.n_invoices, r.n_customers)
+               for r in sales.filter("month = '2022-01-01'").collect()}
+        assert got == {
+            ("total", None, None): (12, 2, 3),
+            ("country", "UK", None): (8, 1, 2), ("country", "France", None): (4, 2, 2),
+            ("category", None, "mugs"): (6, 1, 2), ("category", None, "bags"): (4, 1, 2), ("category", None, None): (2, 1, 1),
+            ("country_category", "UK", "mugs"): (6, 1, 2), ("country_category", "UK", "bags"): (2, 1, 1),
+            ("country_category", "France", "bags"): (2, 1, 1), ("country_category", "France", None): (2, 1, 1)}

@@ -160,20 +160,48 @@ def second_purchase_curve(clean: DataFrame) -> DataFrame:
     return at_risk.withColumn("share_returned", 1 - stayed_away)
 
 
-def monthly_sales(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+#: The columns that the levels of monthly sales group by besides the month, in order of their grouping id.
+SALES_LEVELS = {"country_category": ["country", "category"], "country": ["country"], "category": ["category"], "total": []}
+
+
+def _mark_first(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
+    """Mark, in a column for each level, one row of every ``key`` in each group of that level.
+
+    Sums of the marks count distinct keys, so no row has to be repeated for each level.
+    """
+    rows = rows.repartition(*([tasks] if tasks else []), "month", key)
+    for level, columns in SALES_LEVELS.items():
+        others = [c for c in ("country", "category") if c not in columns]
+        inside = Window.partitionBy("month", key, *columns).orderBy(*others, "amount")
+        first = F.col(key).isNotNull() & (F.row_number().over(inside) == 1)
+        rows = rows.withColumn(f"{key}_{level}", first.cast("long"))
+    return rows
+
+
+def monthly_sales(clean: DataFrame, catalog: DataFrame, tasks: int | None = None) -> DataFrame:
     """Sales, invoices and buyers per month: in total, by country, by category and by both.
 
-    Lines first shrink to a row for each invoice, buyer and category, from which all
-    four levels are counted.  Lines of products that the catalogue lacks are in the
-    null category.
+    Lines shrink to a row for each invoice, buyer and category, then to one for each
+    buyer and category, and then to the finest groups, from which all four levels add
+    up.  Lines of products that the catalogue lacks are in the null category.
+
+    ``tasks`` says among how many tasks invoices and buyers are dealt; a number in
+    proportion to the lines keeps the memory of each the same.
     """
     categories = catalog.groupBy("stock_code").agg(F.min("category").alias("category"))
     month = F.trunc(F.col("invoice_ts").cast("date"), "month").alias("month")
+    group = ["month", "country", "category"]
+    invoices, customers = ([f"{key}_{level}" for level in SALES_LEVELS] for key in ("invoice_no", "customer_id"))
+    add_up = lambda *columns: [F.sum(c).alias(c) for c in columns]
+    amount = F.sum("amount").cast("decimal(38,4)").alias("amount")
+
     parts = (clean.join(categories, "stock_code", "left")
-             .groupBy(month, "country", "category", "invoice_no", "customer_id").agg(F.sum("total_amount").alias("amount")))
-    levels = [["month"], ["month", "country"], ["month", "category"], ["month", "country", "category"]]
-    counted = parts.groupingSets(levels, "month", "country", "category").agg(
-        F.grouping_id().alias("id"), F.sum("amount").cast("decimal(38,4)").alias("sales"),
-        F.count_distinct("invoice_no").alias("n_invoices"), F.count_distinct("customer_id").alias("n_customers"))
-    level = F.element_at(F.array(*map(F.lit, ("country_category", "country", "category", "total"))), F.col("id").cast("int") + 1)
-    return counted.select(level.alias("level"), "month", "country", "category", "sales", "n_invoices", "n_customers")
+             .groupBy(month, "country", "category", "invoice_no", "customer_id")
+             .agg(F.sum("total_amount").cast("decimal(38,4)").alias("amount")))
+    buyers = _mark_first(parts, "invoice_no", tasks).groupBy(*group, "customer_id").agg(amount, *add_up(*invoices))
+    finest = _mark_first(buyers, "customer_id", tasks).groupBy(*group).agg(amount, *add_up(*invoices, *customers))
+    counted = finest.groupingSets([["month", *columns] for columns in SALES_LEVELS.values()], *group).agg(
+        (F.grouping_id().cast("int") + 1).alias("id"), amount, *add_up(*invoices, *customers))
+    of_level = lambda columns: F.element_at(F.array(*columns), F.col("id"))
+    return counted.select(of_level(map(F.lit, SALES_LEVELS)).alias("level"), *group, F.col("amount").alias("sales"),
+                          of_level(invoices).alias("n_invoices"), of_level(customers).alias("n_customers"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import customer_value as V
 from tillroll.plans.line_reports import CLEAN_LINES_CTE, clean_invoice_lines
 from tillroll.sources.tables import read_invoice_lines, read_stock_catalog
 
+LINES_PER_TASK = 1_000_000
+
 
 def drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines without the copies of re-sent invoices."""
@@ -37,7 +41,8 @@ def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, invoices and buyers per month, country and merchandise category."""
-    return V.monthly_sales(clean_invoice_lines(spark, data_dir), read_stock_catalog(spark, data_dir))
+    tasks = math.ceil(read_invoice_lines(spark, data_dir).count() / LINES_PER_TASK)
+    return V.monthly_sales(clean_invoice_lines(spark, data_dir), read_stock_catalog(spark, data_dir), tasks)
 
 
 DROP_RESENT_LINES_SQL = """WITH per_export AS (
